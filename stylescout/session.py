@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "stylescout") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "stylescout", driver_memory: str = "8g"
+) -> SparkSession:
     """A session tuned for the event jobs: ANSI SQL, AQE with skew handling, no web UI."""
     builder = (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
