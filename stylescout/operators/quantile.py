@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Rows per group that may be sorted in one task when picking order statistics.
 DEFAULT_SLICE_ROWS = 200_000
@@ -78,7 +79,7 @@ def exact_quantile(
         names = ["lo", "hi", *extra]
         if not by:
             return values.withColumns({c: F.lit(rows[0][c]) for c in names})
-        schema = key_schema
+        schema = StructType(list(key_schema.fields))
         for c in names:
             schema = schema.add(c, "long" if c in ("r1", "r2") else "double")
         frame = spark.createDataFrame([tuple(r[b] for b in by) + tuple(r[c] for c in names) for r in rows], schema)

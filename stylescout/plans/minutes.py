@@ -113,7 +113,7 @@ totals AS (
 )
 
 PLAYER_STINTS_SQL = STINTS_SQL + "\nSELECT match_id, player_id, team_id, time_in, time_out, minutes_played FROM stints"
-TOTAL_MINUTES_SQL = STINTS_SQL + "\nSELECT player_id, total_minutes FROM totals"
+TOTAL_MINUTES_SQL = STINTS_SQL + "\nSELECT player_id, player_name, total_minutes FROM totals"
 TOTAL_MINUTES_BY_NAME_SQL = (
     STINTS_SQL + "\nSELECT player_name, CAST(sum(minutes_played) AS BIGINT) AS total_minutes FROM stints GROUP BY 1"
 )

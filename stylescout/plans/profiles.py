@@ -260,10 +260,26 @@ XG_RATE_SQL = rate_sql(["xg"])
 NON_PENALTY_XG_RATE_SQL = rate_sql(["npxg"])
 XA_RATE_SQL = rate_sql(["xa"])
 PROFILE_WIDE_SQL = rate_sql(list(V.PROFILE_FEATURES))
+def _rate_select(features) -> str:
+    return ",\n  ".join(
+        f"CASE WHEN max(total_minutes) = 0 THEN 0.0 ELSE ({FEATURE_SQL[f]}) / max(total_minutes) * 90 END AS {f}"
+        for f in features
+    )
+
+
 PLAYER_PROFILES_SQL = (
-    "WITH wide AS ("
-    + PROFILE_WIDE_SQL.replace("\n", "\n  ")
-    + ")\nSELECT player_id, feature, value FROM wide UNPIVOT (value FOR feature IN ("
+    CLASSIFIED_SQL
+    + """,
+wide AS (
+  SELECT player.id AS player_id,
+  """
+    + _rate_select(V.PROFILE_FEATURES)
+    + """
+  FROM att GROUP BY player.id
+)
+SELECT player_id, player_name, total_minutes, feature, value
+FROM (SELECT * FROM wide JOIN totals USING (player_id))
+UNPIVOT (value FOR feature IN ("""
     + ", ".join(V.PROFILE_FEATURES)
     + "))"
 )
@@ -277,7 +293,8 @@ r AS (
     + """) / max(total_minutes) * 90 END AS npxg
   FROM att GROUP BY player.id
 )
-SELECT CAST(row_number() OVER (ORDER BY npxg DESC, player_id) AS INTEGER) AS rank, r.player_id, t.total_minutes, r.npxg
+SELECT CAST(row_number() OVER (ORDER BY npxg DESC, player_id) AS INTEGER) AS rank, r.player_id, t.player_name,
+  t.total_minutes, r.npxg
 FROM r JOIN totals t USING (player_id)
 QUALIFY rank <= 10"""
 )

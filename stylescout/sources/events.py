@@ -4,9 +4,8 @@ Deliveries repeat rows and revise events under the same id.  The valid event
 is the row with the greatest ``ingested_at``; match listings are republished
 and the valid listing is the one with the greatest ``last_updated``.
 
-An event id belongs to a single match, so the latest version is found within
-each match: one shuffle by ``match_id`` that every later per-match step
-(lengths, line-ups, substitutions, stints) reuses without another exchange.
+The latest version is chosen per event id over every delivered row, before
+any filter, so the result does not depend on which match a revision names.
 """
 
 from __future__ import annotations
@@ -106,9 +105,11 @@ def competition_events(
 ) -> DataFrame:
     """Flat, deduplicated events of one competition (all its seasons), with ``season_id``.
 
-    The match listing side is small (one row per match of the competition) and is
-    broadcast after a size check, so the filter runs before the event shuffle.
+    The latest version of each id is chosen over all delivered rows first, so a
+    revision that moved an event to another match cannot leave a stale copy
+    behind; the shuffle is by event id, which no hot match or team can skew.
+    The listing side (one row per match of the competition) is broadcast after
+    a size check.
     """
     listings = broadcast_if_small(competition_listings(matches, competition_id))
-    flat = flatten_events(events).join(listings, "match_id", "inner")
-    return latest_versions(flat)
+    return latest_versions_by_id(flatten_events(events)).join(listings, "match_id", "inner")
