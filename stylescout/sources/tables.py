@@ -1,11 +1,26 @@
-"""Readers for the delivered Parquet tables, always with declared schemas."""
+"""Readers and writers for the Parquet tables, always with declared schemas.
+
+Writers replace what they write (``mode("overwrite")``), so running a job
+again on the same input leaves the same table.  ``upsert_table`` merges rows
+into a keyed table and only rewrites the hash buckets that the new rows touch.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from ..session import work_dir
 from .schema import SCHEMAS
 
+# Hash buckets of a keyed table; an upsert rewrites only the buckets its rows fall in.
+DEFAULT_BUCKETS = 64
+BUCKET = "bucket"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -30,3 +45,103 @@ def read_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_scouting_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scouting_targets")
+
+
+def output_root(spark: SparkSession) -> str:
+    """Where the named jobs write their tables: ``spark.stylescout.output.dir`` if set,
+    else ``tables/`` under the shared work folder (``spark.checkpoint.dir``)."""
+    configured = spark.conf.get("spark.stylescout.output.dir", None)
+    return (configured or f"{work_dir(spark)}/tables").rstrip("/")
+
+
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the Parquet table at ``path`` with ``df`` and return the table read back."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else df.sparkSession.read.parquet(path)
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """One row per key: the first in ``order`` (for example ``ingested_at`` descending)."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def upsert_table(
+    updates: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    order: Sequence[Column] = (),
+    buckets: int = DEFAULT_BUCKETS,
+    stage_name: str | None = None,
+) -> None:
+    """Merge ``updates`` into the keyed Parquet table at ``path``.
+
+    Per key the row first in ``order`` wins, among the stored row and the
+    updates; with no ``order`` the updates replace stored rows.  The table is
+    partitioned by a hash bucket of the keys, and only the buckets the updates
+    touch are read, merged and rewritten (dynamic partition overwrite), so a
+    small batch costs a small rewrite however large the table is.
+
+    The merged buckets are first written to a staging folder named by
+    ``stage_name`` (a micro-batch id, say).  If a run stops while buckets are
+    being replaced, the rerun of the same batch finds the finished staging
+    folder and copies it again instead of merging with half-replaced buckets.
+    Merging the same rows again leaves the table unchanged.
+    """
+    spark = updates.sparkSession
+    rank = [F.col("_src").desc()] if not order else list(order)
+    incoming = updates.withColumn(BUCKET, bucket_of(keys, buckets)).withColumn("_src", F.lit(1))
+    staging = f"{path.rstrip('/')}_staging/{stage_name or uuid.uuid4().hex}"
+    made_staging = not path_exists(spark, staging + "/_SUCCESS")
+    if made_staging:
+        if path_exists(spark, path + "/_SUCCESS"):
+            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+            stored = (
+                spark.read.parquet(path)
+                .where(F.col(BUCKET).isin(touched))
+                .select(*updates.columns, BUCKET)
+                .withColumn("_src", F.lit(0))
+            )
+            both = stored.unionByName(incoming)
+        else:
+            both = incoming
+        merged = latest_by_key(both, keys, [*rank, F.col("_src").desc()]).drop("_src")
+        merged.write.mode("overwrite").parquet(staging)
+    staged = spark.read.parquet(staging)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        staged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    if made_staging:
+        _remove(spark, staging)
+
+
+def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by ``upsert_table``, without its bucket column."""
+    return spark.read.parquet(path).drop(BUCKET)
+
+
+def new_table_path(spark: SparkSession, name: str) -> str:
+    """A fresh, unused table path under the output root."""
+    return os.path.join(output_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
