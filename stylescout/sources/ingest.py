@@ -51,10 +51,11 @@ def merge_events(deliveries: DataFrame, path: str, stage_name: str | None = None
     """Upsert delivered event rows into the event table at ``path``; the latest ``ingested_at`` wins.
 
     Rows equal in ``id`` and ``ingested_at`` are copies, so ties are harmless;
-    merging the same rows again leaves the table unchanged.
+    merging the same rows again leaves the table unchanged.  Bucket files are
+    sorted by match, so reading a few matches skips most row groups.
     """
     latest = latest_by_key(deliveries, ["id"], event_order())
-    upsert_table(latest, path, ["id"], event_order(), stage_name=stage_name)
+    upsert_table(latest, path, ["id"], event_order(), stage_name=stage_name, sort_by=["match_id"])
 
 
 def merge_listings(listings: DataFrame, path: str, stage_name: str | None = None) -> None:

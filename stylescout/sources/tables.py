@@ -92,6 +92,7 @@ def upsert_table(
     order: Sequence[Column] = (),
     buckets: int = DEFAULT_BUCKETS,
     stage_name: str | None = None,
+    sort_by: Sequence[str] = (),
 ) -> None:
     """Merge ``updates`` into the keyed Parquet table at ``path``.
 
@@ -105,7 +106,8 @@ def upsert_table(
     ``stage_name`` (a micro-batch id, say).  If a run stops while buckets are
     being replaced, the rerun of the same batch finds the finished staging
     folder and copies it again instead of merging with half-replaced buckets.
-    Merging the same rows again leaves the table unchanged.
+    Merging the same rows again leaves the table unchanged.  ``sort_by`` sorts
+    rows inside each bucket file, so filters on those columns skip row groups.
     """
     spark = updates.sparkSession
     rank = [F.col("_src").desc()] if not order else list(order)
@@ -126,17 +128,81 @@ def upsert_table(
             both = incoming
         merged = latest_by_key(both, keys, [*rank, F.col("_src").desc()]).drop("_src")
         merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
+    _replace_buckets(spark, staging, path, sort_by)
+    if made_staging:
+        _remove(spark, staging)
+
+
+def _replace_buckets(spark: SparkSession, staging: str, path: str, sort_by: Sequence[str] = ()) -> None:
+    """Overwrite the buckets present in ``staging`` in the table at ``path``; others stay."""
+    staged = spark.read.parquet(staging).repartition(BUCKET)
+    if sort_by:
+        staged = staged.sortWithinPartitions(*sort_by)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        staged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # A dynamic overwrite leaves no completion marker at the table root; write one,
+    # so later merges know the table holds rows to merge with.
+    _touch(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+
+def replace_groups(
+    rows: DataFrame,
+    touched: DataFrame,
+    path: str,
+    group: Sequence[str],
+    buckets: int = DEFAULT_BUCKETS,
+    stage_name: str | None = None,
+) -> None:
+    """Replace every stored row of the ``touched`` groups by the new ``rows`` of those groups.
+
+    ``touched`` lists the group keys that were recomputed; a touched group
+    without new rows ends up empty.  The table is partitioned by a hash bucket
+    of ``group`` and only touched buckets are rewritten, through a staging
+    folder as in ``upsert_table``, so replaying a batch gives the same table.
+    """
+    spark = rows.sparkSession
+    keys = touched.select(*group).distinct().withColumn(BUCKET, bucket_of(group, buckets))
+    incoming = rows.withColumn(BUCKET, bucket_of(group, buckets))
+    staging = f"{path.rstrip('/')}_staging/{stage_name or uuid.uuid4().hex}"
+    made_staging = not path_exists(spark, staging + "/_SUCCESS")
+    if made_staging:
+        if path_exists(spark, path + "/_SUCCESS"):
+            touched_buckets = [r[0] for r in keys.select(BUCKET).distinct().collect()]
+            stored = (
+                spark.read.parquet(path)
+                .where(F.col(BUCKET).isin(touched_buckets) & ~F.col("_marker"))
+                .select(*incoming.columns)
+            )
+            kept = stored.join(keys.drop(BUCKET), list(group), "left_anti")
+            merged = kept.unionByName(incoming)
+        else:
+            merged = incoming
+        # A touched bucket whose groups all vanished still needs rewriting: add one marker row per bucket.
+        markers = keys.select(BUCKET).distinct()
+        marked = merged.withColumn("_marker", F.lit(False)).unionByName(
+            markers.withColumn("_marker", F.lit(True)), allowMissingColumns=True
+        )
+        marked.write.mode("overwrite").parquet(staging)
+    _replace_buckets(spark, staging, path)
     if made_staging:
         _remove(spark, staging)
 
 
+def read_group_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by ``replace_groups``, without its bucket and marker columns."""
+    return spark.read.parquet(path).where(~F.col("_marker")).drop(BUCKET, "_marker")
+
+
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
     """A table written by ``upsert_table``, without its bucket column."""
     return spark.read.parquet(path).drop(BUCKET)
