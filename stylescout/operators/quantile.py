@@ -52,6 +52,8 @@ def exact_quantile(
     groups = []
     for row in stats.collect():
         n = row["n"]
+        if not n:
+            continue
         h = 1.0 + p * (n - 1)
         k = int(math.floor(h))
         groups.append(
