@@ -39,7 +39,15 @@ def exact_quantile(
     """
     spark = df.sparkSession
     by = list(by)
-    values = df.select(*by, F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+    # The refinement passes all read this one column; keep it rather than rerun the input's plan.
+    values = df.select(*by, F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull()).persist()
+    try:
+        return _exact_quantile(spark, values, p, by, slice_rows)
+    finally:
+        values.unpersist()
+
+
+def _exact_quantile(spark, values: DataFrame, p: float, by: list, slice_rows: int) -> DataFrame:
     delta = 2.0 / SKETCH_ACCURACY
     stats = values.groupBy(*by).agg(
         F.count("v").alias("n"),
@@ -122,7 +130,9 @@ def exact_quantile(
         F.max(F.when(F.col("_r") == F.col("r2"), F.col("v"))).alias("v2"),
         F.first("frac").alias("frac"),
     )
-    return picked.select(*by, (F.col("v1") + F.col("frac") * (F.col("v2") - F.col("v1"))).alias("quantile"))
+    result = picked.select(*by, (F.col("v1") + F.col("frac") * (F.col("v2") - F.col("v1"))).alias("quantile"))
+    # One row per group: small, and independent of the kept column once collected.
+    return spark.createDataFrame(result.collect(), result.schema)
 
 
 def _narrow(by, groups, slice_rows, with_bounds) -> None:
