@@ -13,6 +13,7 @@ from ..operators import classify, minutes
 from ..operators.profiles import profiles_wide
 from ..sources.events import competition_events
 from ..sources.tables import read_match_events, read_matches
+from ..session import checkpoint
 
 
 def competition_event_table(
@@ -22,6 +23,20 @@ def competition_event_table(
     return competition_events(read_match_events(spark, data_dir), read_matches(spark, data_dir), competition_id)
 
 
+def shared_event_table(
+    spark: SparkSession, data_dir: str, competition_id: int | None = V.DEFAULT_COMPETITION_ID
+) -> DataFrame:
+    """The competition's event table, deduplicated once and stored for queries that read it many times.
+
+    Minutes and profiles read the events in several branches (line-ups,
+    substitutions, match lengths, acting players, the rates), and each branch
+    prunes other columns, so without storing, every branch would scan the
+    delivery and shuffle it by event id again.  A reliable checkpoint in the
+    shared checkpoint folder is written once; the branches read it.
+    """
+    return checkpoint(competition_event_table(spark, data_dir, competition_id))
+
+
 def stints_of(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Player stints, carrying the match-level ``by`` columns (such as ``season_id``)."""
     stints = minutes.player_stints(events)
@@ -52,13 +67,10 @@ def profile_table(
     data_dir: str,
     by: Sequence[str] = (),
     features: Sequence[str] = V.PROFILE_FEATURES,
-    persist: bool = True,
 ) -> DataFrame:
     """Wide per-90 profiles of the competition's attackers, one row per player (and ``by`` group)."""
-    events = competition_event_table(spark, data_dir)
+    events = shared_event_table(spark, data_dir)
     ewm, totals = with_minutes(events, by)
-    if persist:
-        ewm = ewm.persist()
     if any(f.startswith("type_") for f in features):
         ewm = classified(ewm, by)
     wide = profiles_wide(ewm, totals, by, features)

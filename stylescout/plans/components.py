@@ -15,11 +15,12 @@ from ..operators.components import (
     standardize,
 )
 from ..operators.profiles import to_long
+from ..session import checkpoint
 from .base import profile_table
 
 
 def _profiles(spark: SparkSession, data_dir: str, features=V.PCA_FEATURES) -> DataFrame:
-    return profile_table(spark, data_dir, features=list(features)).persist()
+    return checkpoint(profile_table(spark, data_dir, features=list(features)))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:

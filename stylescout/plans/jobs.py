@@ -16,7 +16,7 @@ from ..operators import clustering as CL
 from ..operators.components import fit_components
 from ..operators.profiles import profiles_long
 from ..sources.tables import output_root, write_table
-from .base import competition_event_table, profile_table, stints_of
+from .base import shared_event_table, profile_table, stints_of
 from .clustering import partners_of, style_points, _targets
 from .components import _rotated_frame, _variance_frame
 from ..operators.minutes import total_minutes
@@ -29,7 +29,7 @@ def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
 def player_minutes_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the stint table and the total-minutes table of competition 37; return the totals."""
     base = job_dir(spark, "player_minutes", out_dir)
-    stints = write_table(stints_of(competition_event_table(spark, data_dir)), f"{base}/stints")
+    stints = write_table(stints_of(shared_event_table(spark, data_dir)), f"{base}/stints")
     totals = write_table(total_minutes(stints), f"{base}/total_minutes")
     return totals.select("player_id", "player_name", "total_minutes")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import minutes as M
 from ..sources.tables import read_match_events
-from .base import competition_event_table, minutes_of, stints_of, with_minutes
+from .base import competition_event_table, shared_event_table, minutes_of, stints_of, with_minutes
 from .sql import COMPETITION_EVENTS_SQL
 
 
@@ -28,31 +28,31 @@ def substitutions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Substitutes who act in at least one event of their match."""
-    return M.resolve_substitutes(competition_event_table(spark, data_dir)).select(
+    return M.resolve_substitutes(shared_event_table(spark, data_dir)).select(
         "match_id", "player_id", "team_id", "time_in"
     )
 
 
 def player_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stint per player and match."""
-    return stints_of(competition_event_table(spark, data_dir)).select(
+    return stints_of(shared_event_table(spark, data_dir)).select(
         "match_id", "player_id", "team_id", "time_in", "time_out", "minutes_played"
     )
 
 
 def total_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total minutes per player id over all matches and teams."""
-    return minutes_of(competition_event_table(spark, data_dir))
+    return minutes_of(shared_event_table(spark, data_dir))
 
 
 def total_minutes_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total minutes keyed by the exact name string (namesakes merge)."""
-    return M.total_minutes_by_name(stints_of(competition_event_table(spark, data_dir)))
+    return M.total_minutes_by_name(stints_of(shared_event_table(spark, data_dir)))
 
 
 def events_with_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events of players with a stint, with the player's total minutes."""
-    ewm, _ = with_minutes(competition_event_table(spark, data_dir))
+    ewm, _ = with_minutes(shared_event_table(spark, data_dir))
     return ewm.select("id", "player_id", "total_minutes")
 
 

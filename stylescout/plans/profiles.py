@@ -11,12 +11,12 @@ from ..operators.assists import link_assists as link_assist_values
 from ..operators.profiles import match_requests, profiles_long, select_features as select_feature_set
 from ..operators.rates import attacking_events, outcome_column, player_rates
 from ..sources.tables import read_scouting_targets
-from .base import acting_names, classified, competition_event_table, profile_table, with_minutes
+from .base import acting_names, classified, competition_event_table, shared_event_table, profile_table, with_minutes
 from .minutes import STINTS_SQL
 
 
 def _events_with_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    ewm, _ = with_minutes(competition_event_table(spark, data_dir))
+    ewm, _ = with_minutes(shared_event_table(spark, data_dir))
     return ewm
 
 
@@ -121,7 +121,7 @@ def xa_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attacker_npxg_leaders(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` attackers by non-penalty xG per 90, ties by player id."""
-    events = competition_event_table(spark, data_dir)
+    events = shared_event_table(spark, data_dir)
     ewm, totals = with_minutes(events)
     rates = player_rates(ewm, ["npxg"]).join(totals.select("player_id", "player_name"), "player_id", "left")
     # A top-k report: the window keeps ``top`` rows per partition before its single-partition sort.
