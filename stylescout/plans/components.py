@@ -44,10 +44,10 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eigenvalue, percent and cumulative percent of variance per component."""
     fit = fit_components(_profiles(spark, data_dir), "player_id", V.PCA_FEATURES)
-    return _variance_frame(spark, fit)
+    return variance_frame(spark, fit)
 
 
-def _variance_frame(spark, fit) -> DataFrame:
+def variance_frame(spark, fit) -> DataFrame:
     vals = fit.spectrum.eigenvalues
     p = fit.p
     total = 0.0
@@ -64,10 +64,10 @@ def _variance_frame(spark, fit) -> DataFrame:
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit eigenvectors of the correlation matrix, largest entry positive."""
     fit = fit_components(_profiles(spark, data_dir), "player_id", V.PCA_FEATURES)
-    return _loading_frame(spark, fit)
+    return loading_frame(spark, fit)
 
 
-def _loading_frame(spark, fit) -> DataFrame:
+def loading_frame(spark, fit) -> DataFrame:
     k = fit.spectrum.defined
     rows = [
         (f, j + 1, float(fit.spectrum.vectors[i, j])) for i, f in enumerate(fit.features) for j in range(k)
@@ -97,10 +97,10 @@ def _varimax_fit(spark, data_dir, k=V.VARIMAX_COMPONENTS):
 def varimax_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Varimax-rotated loadings of the first 13 components, with communalities."""
     _, fit = _varimax_fit(spark, data_dir)
-    return _rotated_frame(spark, fit)
+    return rotated_loading_frame(spark, fit)
 
 
-def _rotated_frame(spark, fit) -> DataFrame:
+def rotated_loading_frame(spark, fit) -> DataFrame:
     rot = fit.rotated
     communality = np.sum(rot**2, axis=1)
     rows = [

@@ -17,8 +17,8 @@ from ..operators.components import fit_components
 from ..operators.profiles import profiles_long
 from ..sources.tables import output_root, write_table
 from .base import shared_event_table, profile_table, stints_of
-from .clustering import partners_of, style_points, _targets
-from .components import _rotated_frame, _variance_frame
+from .clustering import partners_of, style_points, request_targets
+from .components import rotated_loading_frame, variance_frame
 from ..operators.minutes import total_minutes
 
 
@@ -53,12 +53,12 @@ def style_shortlist_job(
     base = job_dir(spark, "style_shortlist", out_dir)
     wide = write_table(profile_table(spark, data_dir), f"{base}/profiles_wide")
     fit = fit_components(wide, "player_id", V.PCA_FEATURES, k=V.VARIMAX_COMPONENTS)
-    write_table(_variance_frame(spark, fit), f"{base}/explained_variance")
-    write_table(_rotated_frame(spark, fit), f"{base}/varimax_components")
+    write_table(variance_frame(spark, fit), f"{base}/explained_variance")
+    write_table(rotated_loading_frame(spark, fit), f"{base}/varimax_components")
     points = write_table(style_points(wide), f"{base}/style_points")
     tree = write_table(CL.ward_linkage(CL.initial_clusters(points)), f"{base}/ward_tree")
     labels = write_table(CL.cut_tree(tree, points, k), f"{base}/clusters")
-    partners = partners_of(_targets(spark, data_dir), labels, wide)
+    partners = partners_of(request_targets(spark, data_dir), labels, wide)
     return write_table(partners, f"{base}/style_partners")
 
 

@@ -57,16 +57,28 @@ def events_with_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Player ids seen under several names, and names carried by several ids, over all rows."""
+    """Player ids seen under several names, and names carried by several ids, over all rows.
+
+    Pairs come from the acting player, the line-up entries and substitution
+    replacements of every delivered row, read in one scan; duplicates collapse
+    map-side before the shuffles by id and by name.
+    """
     raw = read_match_events(spark, data_dir)
-    acting = raw.select(F.col("player.id").alias("pid"), F.col("player.name").alias("pname"))
-    lineup = raw.select(F.explode("tactics.lineup").alias("e")).select(
-        F.col("e.player.id").alias("pid"), F.col("e.player.name").alias("pname")
+
+    def pair(pid, pname):
+        return F.struct(pid.alias("pid"), pname.alias("pname"))
+
+    lineup = F.transform(F.coalesce(F.col("tactics.lineup"), F.array()), lambda e: pair(e["player"]["id"], e["player"]["name"]))
+    own = F.array(
+        pair(F.col("player.id"), F.col("player.name")),
+        pair(F.col("substitution.replacement.id"), F.col("substitution.replacement.name")),
     )
-    replacement = raw.select(
-        F.col("substitution.replacement.id").alias("pid"), F.col("substitution.replacement.name").alias("pname")
+    pairs = (
+        raw.select(F.explode(F.concat(own, lineup)).alias("p"))
+        .select("p.pid", "p.pname")
+        .where("pid IS NOT NULL AND pname IS NOT NULL")
+        .distinct()
     )
-    pairs = acting.unionByName(lineup).unionByName(replacement).where("pid IS NOT NULL AND pname IS NOT NULL").distinct()
     by_id = pairs.groupBy("pid").agg(F.count("*").alias("n_distinct")).where("n_distinct > 1")
     by_name = pairs.groupBy("pname").agg(F.count("*").alias("n_distinct")).where("n_distinct > 1")
     return by_id.select(F.lit("id").alias("kind"), F.col("pid").cast("string").alias("value"), "n_distinct").unionByName(
@@ -74,6 +86,21 @@ def player_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+PLAYER_NAME_CONFLICTS_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT pid, pname FROM (
+    SELECT player.id AS pid, player.name AS pname FROM match_events
+    UNION ALL
+    SELECT substitution.replacement.id, substitution.replacement.name FROM match_events
+    UNION ALL
+    SELECT u.e.player.id, u.e.player.name FROM (SELECT unnest(tactics.lineup) AS e FROM match_events) u
+  ) WHERE pid IS NOT NULL AND pname IS NOT NULL
+)
+SELECT 'id' AS kind, CAST(pid AS VARCHAR) AS value, count(*) AS n_distinct FROM pairs GROUP BY pid HAVING count(*) > 1
+UNION ALL
+SELECT 'name', pname, count(*) FROM pairs GROUP BY pname HAVING count(*) > 1"""
+
+
 # Reference SQL of the minutes queries, over views named like the tables.
 STINTS_SQL = (
     COMPETITION_EVENTS_SQL
