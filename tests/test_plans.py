@@ -159,3 +159,17 @@ def test_profiles_by_season_cover_each_season(spark, data_dir):
     rows = by_season.groupBy("season_id", "player_id").count().collect()
     assert all(r["count"] == len(V.PROFILE_FEATURES) for r in rows)
     assert by_season.where("value IS NULL").count() == 0
+
+
+def test_style_group_signature_matches_members(spark, data_dir):
+    sig = clustering.style_group_signature(spark, data_dir).collect()
+    labels = {r["player_id"]: r["cluster"] for r in clustering.cut_tree(spark, data_dir).collect()}
+    z = components.standardize_features(spark, data_dir).collect()
+    for r in sig:
+        members = [row["z"] for row in z if row["feature"] == r["feature"] and labels[row["player_id"]] == r["cluster"]]
+        assert r["n_players"] == len(members)
+        assert r["mean_z"] == pytest.approx(float(np.mean(members)), abs=1e-9)
+    for c in set(labels.values()):
+        rows = sorted((r for r in sig if r["cluster"] == c), key=lambda r: r["rank"])
+        assert [r["rank"] for r in rows] == list(range(1, len(V.CLUSTERING_FEATURES) + 1))
+        assert all(abs(a["mean_z"]) >= abs(b["mean_z"]) for a, b in zip(rows, rows[1:]))
