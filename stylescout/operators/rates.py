@@ -81,6 +81,8 @@ def player_rates(
     )
     if "xa" in features:
         lookup = events if lookup_events is None else lookup_events
+        # Only events with an xG can add to xA, so only those are shuffled for the lookup.
+        lookup = lookup.where(F.col("shot_xg").isNotNull())
         xa = (
             linked_goal_assists(attacking.select(*keys, "pass_goal_assist", "pass_assisted_shot_id"), lookup)
             .groupBy(*keys)

@@ -10,40 +10,29 @@ any filter, so the result does not depend on which match a revision names.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import coord
 from ..functions.vocabulary import DEFAULT_COMPETITION_ID, DRIBBLE_FLAGS, PASS_FLAGS, SHOT_FLAGS
 from ..session import broadcast_if_small
+from .tables import latest_by_key
 
 
 def latest_listings(matches: DataFrame) -> DataFrame:
     """One listing row per match: the one with the greatest ``last_updated``."""
-    w = Window.partitionBy("match_id").orderBy(F.col("last_updated").desc())
-    return matches.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return latest_by_key(matches, ["match_id"], ["last_updated"])
 
 
-def latest_versions(events: DataFrame, within: Sequence[str] = ("match_id",)) -> DataFrame:
+def latest_versions_by_id(events: DataFrame) -> DataFrame:
     """One row per event id: the delivery with the greatest ``ingested_at``.
 
-    Rows are partitioned by ``within`` (default the match) and sorted by id and
-    delivery time, so the window keeps every partitioning by match for later steps.
-    Exact repeats collapse to one row.
+    Copies collapse inside each task before the shuffle by id (see
+    ``latest_by_key``), so even an id delivered a huge number of times stays
+    cheap.
     """
-    w = Window.partitionBy(*within).orderBy(F.col("id"), F.col("ingested_at").desc())
-    previous = F.lag("id").over(w)
-    return events.withColumn("_prev", previous).where(F.col("_prev").isNull() | (F.col("_prev") != F.col("id"))).drop(
-        "_prev"
-    )
-
-
-def latest_versions_by_id(events: DataFrame) -> DataFrame:
-    """One row per event id, hash-partitioned by id, for tables without a match key."""
-    w = Window.partitionBy("id").orderBy(F.col("ingested_at").desc())
-    return events.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return latest_by_key(events, ["id"], ["ingested_at"])
 
 
 def flatten_events(events: DataFrame) -> DataFrame:

@@ -43,10 +43,6 @@ def write_snapshot(events: DataFrame, matches: DataFrame, path: str) -> DataFram
     return write_table(rows, path, ["competition_id"])
 
 
-def event_order():
-    return [F.col("ingested_at").desc()]
-
-
 def merge_events(deliveries: DataFrame, path: str, stage_name: str | None = None) -> None:
     """Upsert delivered event rows into the event table at ``path``; the latest ``ingested_at`` wins.
 
@@ -54,14 +50,14 @@ def merge_events(deliveries: DataFrame, path: str, stage_name: str | None = None
     merging the same rows again leaves the table unchanged.  Bucket files are
     sorted by match, so reading a few matches skips most row groups.
     """
-    latest = latest_by_key(deliveries, ["id"], event_order())
-    upsert_table(latest, path, ["id"], event_order(), stage_name=stage_name, sort_by=["match_id"])
+    latest = latest_by_key(deliveries, ["id"], ["ingested_at"])
+    upsert_table(latest, path, ["id"], ["ingested_at"], stage_name=stage_name, sort_by=["match_id"])
 
 
 def merge_listings(listings: DataFrame, path: str, stage_name: str | None = None) -> None:
     """Upsert match listings into the table at ``path``; the latest ``last_updated`` wins."""
-    order = [F.col("last_updated").desc()]
-    upsert_table(latest_by_key(listings, ["match_id"], order), path, ["match_id"], order, stage_name=stage_name)
+    latest = latest_by_key(listings, ["match_id"], ["last_updated"])
+    upsert_table(latest, path, ["match_id"], ["last_updated"], stage_name=stage_name)
 
 
 def read_merged(spark, path: str) -> DataFrame:

@@ -67,10 +67,20 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the first in ``order`` (for example ``ingested_at`` descending)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+def latest_by_key(df: DataFrame, keys: Sequence[str], latest: Sequence[str | Column]) -> DataFrame:
+    """One row per key: the row with the greatest ``latest`` values (compared left to right).
+
+    An aggregate, not a window: each task first reduces its own rows of a key
+    to one (partial aggregation), so a key delivered millions of times, or a
+    group of copies holding a large share of the rows, never lands whole in
+    one task.  Rows tied on ``latest`` must be copies; any of them is kept.
+    """
+    ranks = [F.col(c) if isinstance(c, str) else c for c in latest]
+    rest = [c for c in df.columns if c not in keys]
+    if not rest:
+        return df.select(*keys).distinct()
+    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*ranks)).alias("_row"))
+    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -89,18 +99,19 @@ def upsert_table(
     updates: DataFrame,
     path: str,
     keys: Sequence[str],
-    order: Sequence[Column] = (),
+    latest: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,
     stage_name: str | None = None,
     sort_by: Sequence[str] = (),
 ) -> None:
     """Merge ``updates`` into the keyed Parquet table at ``path``.
 
-    Per key the row first in ``order`` wins, among the stored row and the
-    updates; with no ``order`` the updates replace stored rows.  The table is
-    partitioned by a hash bucket of the keys, and only the buckets the updates
-    touch are read, merged and rewritten (dynamic partition overwrite), so a
-    small batch costs a small rewrite however large the table is.
+    Per key the row with the greatest ``latest`` values wins, among the stored
+    row and the updates; on a tie, or with no ``latest``, the update replaces
+    the stored row.  The table is partitioned by a hash bucket of the keys, and
+    only the buckets the updates touch are read, merged and rewritten (dynamic
+    partition overwrite), so a small batch costs a small rewrite however large
+    the table is.
 
     The merged buckets are first written to a staging folder named by
     ``stage_name`` (a micro-batch id, say).  If a run stops while buckets are
@@ -110,7 +121,6 @@ def upsert_table(
     rows inside each bucket file, so filters on those columns skip row groups.
     """
     spark = updates.sparkSession
-    rank = [F.col("_src").desc()] if not order else list(order)
     incoming = updates.withColumn(BUCKET, bucket_of(keys, buckets)).withColumn("_src", F.lit(1))
     staging = f"{path.rstrip('/')}_staging/{stage_name or uuid.uuid4().hex}"
     made_staging = not path_exists(spark, staging + "/_SUCCESS")
@@ -126,7 +136,7 @@ def upsert_table(
             both = stored.unionByName(incoming)
         else:
             both = incoming
-        merged = latest_by_key(both, keys, [*rank, F.col("_src").desc()]).drop("_src")
+        merged = latest_by_key(both, keys, [*latest, "_src"]).drop("_src")
         merged.write.mode("overwrite").parquet(staging)
     _replace_buckets(spark, staging, path, sort_by)
     if made_staging:
