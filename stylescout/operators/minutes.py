@@ -126,7 +126,3 @@ def attach_minutes(events: DataFrame, minutes: DataFrame, by: Sequence[str] = ()
     right = minutes.select(*by, "player_id", "total_minutes")
     return events.where(F.col("player_id").isNotNull()).join(broadcast_if_small(right), [*by, "player_id"], "inner")
 
-
-def season_match_scope(events: DataFrame) -> DataFrame:
-    """``(match_id, season_id)`` of the events, to carry the season onto per-match tables."""
-    return events.select("match_id", "season_id").distinct()

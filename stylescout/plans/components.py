@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ..functions import vocabulary as V
 from ..operators.components import (
-    EIGEN_TOLERANCE,
     fit_components,
     linear_scores,
     regression_weights,

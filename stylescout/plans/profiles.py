@@ -9,7 +9,7 @@ from ..functions import vocabulary as V
 from ..operators import classify as C
 from ..operators.assists import link_assists as link_assist_values
 from ..operators.profiles import match_requests, profiles_long, select_features as select_feature_set
-from ..operators.rates import attacking_events, outcome_column, player_rates
+from ..operators.rates import outcome_column, player_rates
 from ..sources.tables import read_scouting_targets
 from .base import acting_names, classified, competition_event_table, shared_event_table, profile_table, with_minutes
 from .minutes import STINTS_SQL
