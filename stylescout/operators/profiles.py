@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import vocabulary as V
+from ..session import broadcast_if_small
 from .rates import player_rates
 
 
@@ -24,7 +25,8 @@ def profiles_wide(
     table serves.  Every value is filled, so no rate is null.
     """
     rates = player_rates(events, features, by, positions)
-    named = rates.join(names.select(*by, "player_id", "player_name"), [*by, "player_id"], "left")
+    # One name row per player: broadcast after a row-count check, else a shuffle join.
+    named = rates.join(broadcast_if_small(names.select(*by, "player_id", "player_name")), [*by, "player_id"], "left")
     return named.select(*by, "player_id", "player_name", "total_minutes", *features).fillna(0.0, subset=list(features))
 
 
