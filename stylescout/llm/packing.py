@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 SEQUENCE_TOKENS = 4096
-END_OF_DOCUMENT = 2
+END_MARK = (2).to_bytes(4, "little")
 
 # What a cut costs, in tokens of padding: none between documents, little between sentences, more within one.
 SENTENCE_CUT, OTHER_CUT = 8, 256
@@ -23,38 +23,64 @@ SENTENCE_CUT, OTHER_CUT = 8, 256
 STRETCH = 1 << 20
 
 # Known words per Python worker; beyond it the memory starts anew.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_200_000
 
 
-class WordTokens(dict):
-    """Token ids by word, for tokenizers that never join tokens across white space.
+class WordTokens:
+    """Token ids by word, as bytes, for tokenizers that ignore case and never join tokens across white space.
 
-    Words repeat far more often than texts, so each is tokenized once.  A full
-    stop or comma after a letter is always a token of its own and is left out of
-    the word that is remembered.
+    Words repeat far more often than texts, so each is tokenized once.  New words
+    go to the tokenizer many at a time, as one text, and come apart at the tokens
+    that end a word; a full stop or comma after a word is a token of its own.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.marks = {mark: self._ids([mark.decode()])[0] for mark in (b".", b",")}
-        self.sentence_ends = np.array([self._ids([mark])[0][0] for mark in ".!?"], dtype=np.uint32)
-
-    def _ids(self, words: list[str]) -> list[tuple[int, ...]]:
-        return [tuple(e.ids) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.ends_sentence = np.zeros(len(self.ends_word), dtype=bool)
+        self.ends_sentence[np.frombuffer(b"".join(self._ids([*".!?"], 0)), dtype="<u4")] = True
+        self.known: dict[bytes, bytes] = {}
+
+    def _ids(self, words: list[str], tokens_end: int) -> list[bytes]:
+        """The ids of each word, where each has as many tokens that end a word as given; 0 if that is not known."""
+        size = 128 if tokens_end else 1
+        groups = [words[i : i + size] for i in range(0, len(words), size)]
+        found: list[bytes] = []
+        for group, e in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(e.ids, dtype="<u4")
+            cuts = [4 * len(ids)]
+            if tokens_end:
+                cuts = (4 * np.flatnonzero(self.ends_word[ids])[tokens_end - 1 :: tokens_end] + 4).tolist()
+            if len(cuts) == len(group) and cuts[-1] == 4 * len(ids):
+                raw = ids.tobytes()
+                found += [raw[a:b] for a, b in zip([0, *cuts], cuts)]
+            else:  # normalizing broke up a letter
+                found += self._ids(group, 0)
+        return found
 
     def learn(self, words: set[bytes]) -> None:
         """Tokenize those of ``words`` that are new."""
-        if len(self) > KNOWN_WORDS:
-            self.clear()
-        new = [w for w in words if w not in self]
-        stems = {w[:-1] if w[-1:] in self.marks and w[-2:-1].isalpha() else w for w in new}
-        stems = [w for w in stems if w not in self]
-        self.update(zip(stems, self._ids([w.decode() for w in stems])))
-        self.update((w, self[w[:-1]] + self.marks[w[-1:]]) for w in new if w not in self)
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = [*words.difference(self.known)]
+        kinds: tuple[list, list, list] = ([], [], [])
+        for pair in zip(new, b" ".join(new).decode().split(" ")):
+            word = pair[1]
+            kinds[1 if word.isalpha() else 2 if word[-1:] in (".", ",") and word[:-1].isalpha() else 0].append(pair)
+        for tokens_end, pairs in enumerate(kinds):
+            self.known.update(zip([raw for raw, _ in pairs], self._ids([word for _, word in pairs], tokens_end)))
 
     def encode(self, words: list[bytes]) -> np.ndarray:
         """The ids of a document and its end mark."""
-        return np.fromiter(chain(chain.from_iterable(map(self.__getitem__, words)), (END_OF_DOCUMENT,)), dtype="<u4")
+        return np.frombuffer(b"".join([*map(self.known.__getitem__, words), END_MARK]), dtype="<u4")
+
+
+def _words(text: str | None) -> list[bytes]:
+    """The words of a text, A to Z as lower case, as the tokenizer sees them; only its special tokens are told apart by case."""
+    raw = (text or "").encode()
+    return (raw if b"<|" in raw else raw.lower()).split()
 
 
 _tokens: dict[str, WordTokens] = {}
@@ -103,18 +129,22 @@ def choose_cuts(ends: np.ndarray, costs: np.ndarray, limit: int) -> list[int]:
     return cuts[::-1]
 
 
-def _possible_cuts(ids: np.ndarray, sentence_ends: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places where one document may be cut, and their costs; sentences over ``limit // 4`` tokens may be cut within."""
-    ends = np.flatnonzero(np.isin(ids[:-1], sentence_ends)) + 1
-    ends = np.append(ends[ends < len(ids) - 1], len(ids))
+def possible_cuts(ids: np.ndarray, document_ends: np.ndarray, ends_sentence: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places, from 0 on, where a sequence may end, and what that costs.
+
+    Those are the ends of documents and sentences; where they lie more than a
+    quarter of ``limit`` apart, also places between.
+    """
+    sentences = np.setdiff1d(np.flatnonzero(ends_sentence[ids]) + 1, document_ends - 1, assume_unique=True)
+    ends = np.union1d(np.union1d(sentences, document_ends), [0])
     step = limit // 4
-    gaps = np.diff(ends, prepend=0)
-    inner = [np.arange(end - gap + step, end, step) for end, gap in zip(ends[gaps > step], gaps[gaps > step])]
-    places = np.concatenate([ends, *inner])
-    costs = np.concatenate([np.full(len(ends), SENTENCE_CUT), np.full(len(places) - len(ends), OTHER_CUT)])
-    costs[len(ends) - 1] = 0
-    order = np.argsort(places, kind="stable")
-    return places[order], costs[order]
+    wide = np.flatnonzero(np.diff(ends) > step)
+    inner = [np.arange(ends[i] + step, ends[i + 1], step) for i in wide]
+    places = np.union1d(ends, np.concatenate([np.empty(0, np.int64), *inner]))
+    costs = np.full(len(places), OTHER_CUT)
+    costs[np.searchsorted(places, ends)] = SENTENCE_CUT
+    costs[np.searchsorted(places, document_ends)] = 0
+    return places, costs
 
 
 def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", limit: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -122,7 +152,7 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
 
     Each partition packs its rows in their order, so nothing is shuffled and a
     lost task is simply done again.  A document is its tokens and an end mark; a
-    null text has the end mark only.  Sequences end between documents or
+    null text has the end mark only.  The tokenizer must ignore case and white space.  Sequences end between documents or
     sentences, chosen for the least padding, with a price on cut documents; only
     very long sentences are cut within.  Repeated rows are packed each, and an
     empty table gives no rows.
@@ -135,7 +165,7 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
         held, size = [], 0
         for batch in batches:
             for begin in range(0, len(batch), 256):
-                texts = [(t or "").encode().split() for t in batch["text"].iloc[begin : begin + 256]]
+                texts = [_words(t) for t in batch["text"].iloc[begin : begin + 256]]
                 tokens.learn(set(chain.from_iterable(texts)))
                 for name, found in zip(batch["id"].iloc[begin : begin + 256], texts):
                     held.append((name, tokens.encode(found)))
@@ -153,10 +183,8 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
         sequence = TaskContext.get().partitionId() << 33
         for held in stretches(batches, tokens):
             begins = np.cumsum([0, *(len(ids) for _, ids in held)])
-            possible = [_possible_cuts(ids, tokens.sentence_ends, limit) for _, ids in held]
-            ends = np.concatenate([[0], *(places + begin for (places, _), begin in zip(possible, begins))])
-            costs = np.concatenate([[0], *(cost for _, cost in possible)])
-            cuts = np.array([0, *choose_cuts(ends, costs, limit)])
+            places, costs = possible_cuts(np.concatenate([ids for _, ids in held]), begins[1:], tokens.ends_sentence, limit)
+            cuts = np.array([0, *choose_cuts(places, costs, limit)])
             rows = []
             for (name, ids), begin in zip(held, begins):
                 first = int(np.searchsorted(cuts, begin, side="right")) - 1
