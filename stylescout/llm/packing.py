@@ -8,9 +8,10 @@ from itertools import chain
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 SEQUENCE_TOKENS = 4096
@@ -64,23 +65,24 @@ class WordTokens:
         """Tokenize those of ``words`` that are new."""
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = [*words.difference(self.known)]
-        kinds: tuple[list, list, list] = ([], [], [])
-        for pair in zip(new, b" ".join(new).decode().split(" ")):
-            word = pair[1]
-            kinds[1 if word.isalpha() else 2 if word[-1:] in (".", ",") and word[:-1].isalpha() else 0].append(pair)
-        for tokens_end, pairs in enumerate(kinds):
-            self.known.update(zip([raw for raw, _ in pairs], self._ids([word for _, word in pairs], tokens_end)))
-
-    def encode(self, words: list[bytes]) -> np.ndarray:
+        new = b" ".join(words.difference(self.known)).decode().split(" ")
+        if new == [""]:
+            return
+        letters = [w for w in new if w.isalpha()]
+        marked = [w for w in new if w[-1] in ".," and w[:-1].isalpha()]
+        others = [w for w in new if not (w.isalpha() or w[-1] in ".," and w[:-1].isalpha())]
+        for tokens_end, some in enumerate((others, letters, marked)):
+            self.known.update(zip(" ".join(some).encode().split(b" "), self._ids(some, tokens_end)))
+
+    def encode(self, words: list[bytes]) -> bytes:
         """The ids of a document and its end mark."""
-        return np.frombuffer(b"".join([*map(self.known.__getitem__, words), END_MARK]), dtype="<u4")
+        return b"".join([*map(self.known.__getitem__, words), END_MARK])
 
 
-def _words(text: str | None) -> list[bytes]:
+def _words(text: bytes | None) -> list[bytes]:
     """The words of a text, A to Z as lower case, as the tokenizer sees them; only its special tokens are told apart by case."""
-    raw = (text or "").encode()
-    return (raw if b"<|" in raw else raw.lower()).split()
+    text = text or b""
+    return (text if b"<|" in text else text.lower()).split()
 
 
 _tokens: dict[str, WordTokens] = {}
@@ -103,7 +105,7 @@ def choose_cuts(ends: np.ndarray, costs: np.ndarray, limit: int) -> list[int]:
     """
     places, price = ends.tolist(), costs.tolist()
     at = {place: i for i, place in enumerate(places)}
-    powers = [1 << k for k in range(6, limit.bit_length()) if 1 << k <= limit]
+    powers = [1 << k for k in range(9, limit.bit_length()) if 1 << k <= limit]
     total, back = [0] * len(places), [0] * len(places)
     queue: deque[tuple[int, int]] = deque([(0, 0)])  # total + place, and the index
     for j in range(1, len(places)):
@@ -112,7 +114,7 @@ def choose_cuts(ends: np.ndarray, costs: np.ndarray, limit: int) -> list[int]:
             queue.popleft()
         best, start = queue[0]
         best += limit - place
-        for power in powers:  # such a sequence needs no padding
+        for power in powers:  # no padding; shorter ones are not worth a sequence
             i = at.get(place - power)
             if i is not None and total[i] < best:
                 best, start = total[i], i
@@ -157,43 +159,44 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
     very long sentences are cut within.  Repeated rows are packed each, and an
     empty table gives no rows.
     """
-    schema = (
-        f"{id_col} {docs.schema[id_col].dataType.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    )
+    id_type = docs.schema[id_col].dataType
+    numbers = ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    schema = StructType([StructField(id_col, id_type), *(StructField(name, LongType()) for name in numbers)])
 
-    def stretches(batches: Iterator[pd.DataFrame], tokens: WordTokens) -> Iterator[list[tuple[object, np.ndarray]]]:
-        held, size = [], 0
+    def stretches(batches: Iterator[pa.RecordBatch], tokens: WordTokens) -> Iterator[tuple[pa.Array, list[bytes]]]:
+        names, held, size = [], [], 0
         for batch in batches:
-            for begin in range(0, len(batch), 256):
-                texts = [_words(t) for t in batch["text"].iloc[begin : begin + 256]]
+            for begin in range(0, batch.num_rows, 256):
+                part = batch.slice(begin, 256)
+                texts = [_words(t) for t in part.column("text").cast(pa.large_binary()).to_pylist()]
                 tokens.learn(set(chain.from_iterable(texts)))
-                for name, found in zip(batch["id"].iloc[begin : begin + 256], texts):
-                    held.append((name, tokens.encode(found)))
-                    size += len(held[-1][1])
+                names.append(part.column("id"))
+                held += map(tokens.encode, texts)
+                size += sum(map(len, held[-len(texts) :])) // 4
                 if size >= STRETCH:
-                    yield held
-                    held, size = [], 0
+                    yield pa.concat_arrays(names), held
+                    names, held, size = [], [], 0
         if held:
-            yield held
+            yield pa.concat_arrays(names), held
 
-    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer_path not in _tokens:
             _tokens[tokenizer_path] = WordTokens(tokenizer_path)
         tokens = _tokens[tokenizer_path]
-        sequence = TaskContext.get().partitionId() << 33
-        for held in stretches(batches, tokens):
-            begins = np.cumsum([0, *(len(ids) for _, ids in held)])
-            places, costs = possible_cuts(np.concatenate([ids for _, ids in held]), begins[1:], tokens.ends_sentence, limit)
+        first_sequence = TaskContext.get().partitionId() << 33
+        for names, held in stretches(batches, tokens):
+            stream = b"".join(held)
+            edges = np.cumsum([0, *map(len, held)]) // 4
+            places, costs = possible_cuts(np.frombuffer(stream, dtype="<u4"), edges[1:], tokens.ends_sentence, limit)
             cuts = np.array([0, *choose_cuts(places, costs, limit)])
-            rows = []
-            for (name, ids), begin in zip(held, begins):
-                first = int(np.searchsorted(cuts, begin, side="right")) - 1
-                at = 0
-                while at < len(ids):
-                    stop = min(len(ids), int(cuts[first + 1] - begin))
-                    rows.append((name, at, stop - at, crc32(ids[at:stop].tobytes()), len(ids), sequence + first, int(begin + at - cuts[first])))
-                    at, first = stop, first + 1
-            sequence += len(cuts) - 1
-            yield pd.DataFrame(rows, columns=[id_col, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
-
-    return docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).mapInPandas(per_partition, schema)
+            # A piece begins wherever a document or a sequence does.
+            begins = np.union1d(edges, cuts)
+            doc, sequence = (np.searchsorted(e, begins[:-1], side="right") - 1 for e in (edges, cuts))
+            sums = [crc32(stream[a:b]) for a, b in zip((4 * begins[:-1]).tolist(), (4 * begins[1:]).tolist())]
+            columns = (
+                begins[:-1] - edges[doc], np.diff(begins), np.array(sums), np.diff(edges)[doc], first_sequence + sequence, begins[:-1] - cuts[sequence]
+            )
+            first_sequence += len(cuts) - 1
+            yield pa.RecordBatch.from_arrays([names.take(pa.array(doc)), *(pa.array(c, pa.int64()) for c in columns)], [id_col, *numbers])
+
+    return docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).mapInArrow(per_partition, schema)
