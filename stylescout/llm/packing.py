@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections import deque
 from collections.abc import Iterator
 from itertools import chain
@@ -23,6 +24,9 @@ SENTENCE_CUT, OTHER_CUT = 8, 256
 # Sequences are chosen for about this many tokens at a time; memory does not grow with a partition.
 STRETCH = 1 << 20
 
+# Marks that make up one run of tokens where they follow a word.
+MARKS = ".,;:!?*#$%&|"
+
 # Known words per Python worker; beyond it the memory starts anew.
 KNOWN_WORDS = 1_200_000
 
@@ -32,7 +36,7 @@ class WordTokens:
 
     Words repeat far more often than texts, so each is tokenized once.  New words
     go to the tokenizer many at a time, as one text, and come apart at the tokens
-    that end a word; a full stop or comma after a word is a token of its own.
+    that end a word; the marks after a word count as another one.
     """
 
     def __init__(self, path: str):
@@ -69,8 +73,9 @@ class WordTokens:
         if new == [""]:
             return
         letters = [w for w in new if w.isalpha()]
-        marked = [w for w in new if w[-1] in ".," and w[:-1].isalpha()]
-        others = [w for w in new if not (w.isalpha() or w[-1] in ".," and w[:-1].isalpha())]
+        rest = [w for w in new if not w.isalpha()]
+        marked = [w for w in rest if w.rstrip(MARKS).isalpha()]
+        others = [w for w in rest if not w.rstrip(MARKS).isalpha()]
         for tokens_end, some in enumerate((others, letters, marked)):
             self.known.update(zip(" ".join(some).encode().split(b" "), self._ids(some, tokens_end)))
 
@@ -184,6 +189,7 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
             _tokens[tokenizer_path] = WordTokens(tokenizer_path)
         tokens = _tokens[tokenizer_path]
         first_sequence = TaskContext.get().partitionId() << 33
+        gc.disable()  # nothing here makes reference cycles, and looking for them takes a tenth of the time
         for names, held in stretches(batches, tokens):
             stream = b"".join(held)
             edges = np.cumsum([0, *map(len, held)]) // 4
