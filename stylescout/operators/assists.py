@@ -7,21 +7,22 @@ whole event table.  A pass whose assisted shot is unknown gets 0.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def shot_lookup(events: DataFrame) -> DataFrame:
-    """``(shot_id, shot_xg)`` of every event id, the lookup side of the assist link."""
-    return events.select(F.col("id").alias("shot_id"), F.col("shot_xg").alias("linked_xg"))
+def shot_lookup(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, shot_id, shot_xg)`` of every event id, the lookup side of the assist link."""
+    return events.select(*by, F.col("id").alias("shot_id"), F.col("shot_xg").alias("linked_xg"))
 
 
-def linked_goal_assists(assists: DataFrame, lookup_events: DataFrame) -> DataFrame:
-    """Goal-assist rows of ``assists`` with ``shot_id`` (matched id or null) and ``xa``."""
+def linked_goal_assists(assists: DataFrame, lookup_events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Goal-assist rows of ``assists`` with ``shot_id`` (matched id or null) and ``xa``; both sides agree in ``by``."""
     goal_assists = assists.where(F.col("pass_goal_assist").isNotNull())
-    linked = goal_assists.join(
-        shot_lookup(lookup_events), goal_assists["pass_assisted_shot_id"] == F.col("shot_id"), "left"
-    )
+    shots = shot_lookup(lookup_events, by).withColumn("pass_assisted_shot_id", F.col("shot_id"))
+    linked = goal_assists.join(shots, [*by, "pass_assisted_shot_id"], "left").select(*assists.columns, "shot_id", "linked_xg")
     return linked.withColumn("xa", F.coalesce(F.col("linked_xg"), F.lit(0.0))).drop("linked_xg")
 
 

@@ -108,11 +108,16 @@ def spectrum(r: np.ndarray, features: Sequence[str]) -> Spectrum:
     return Spectrum(list(features), values, vectors)
 
 
-def varimax(loadings: np.ndarray, normalize: bool = True, tol: float = 1e-10, max_iter: int = 5000) -> np.ndarray:
-    """Varimax rotation (Kaiser 1958), in the SVD form of the update.
+# Starting rotations of the varimax search besides the given axes; the matrix is small, and one start often ends at a lesser optimum.
+VARIMAX_STARTS = 100
+
+
+def varimax(loadings: np.ndarray, normalize: bool = True, tol: float = 1e-10, starts: int = VARIMAX_STARTS) -> np.ndarray:
+    """Varimax rotation (Kaiser 1958), in the SVD form of the update: the best of many seeded starts.
 
     Rows are scaled to unit length before rotating and scaled back after when
-    ``normalize``.  Iterates until the criterion gains less than ``tol`` relatively.
+    ``normalize``.  Each start iterates until the criterion gains less than
+    ``tol`` relatively.
     """
     lam = np.array(loadings, dtype=float)
     p, k = lam.shape
@@ -121,17 +126,20 @@ def varimax(loadings: np.ndarray, normalize: bool = True, tol: float = 1e-10, ma
     scale = np.sqrt(np.sum(lam**2, axis=1)) if normalize else np.ones(p)
     scale = np.where(scale > 0, scale, 1.0)
     x = lam / scale[:, None]
-    rotation = np.eye(k)
-    criterion = 0.0
-    for _ in range(max_iter):
-        z = x @ rotation
-        b = x.T @ (z**3 - z @ np.diag(np.sum(z**2, axis=0)) / p)
-        u, s, vt = np.linalg.svd(b)
-        rotation = u @ vt
-        previous, criterion = criterion, float(np.sum(s))
-        if criterion < previous * (1 + tol):
-            break
-    return (x @ rotation) * scale[:, None]
+    rng = np.random.default_rng(0)
+    best, best_spread = x, -np.inf
+    for start in range(starts + 1):
+        rotation = np.linalg.qr(rng.standard_normal((k, k)))[0] if start else np.eye(k)
+        criterion, gain = 0.0, np.inf
+        while gain > tol * criterion:
+            z = x @ rotation
+            u, s, vt = np.linalg.svd(x.T @ (z**3 - z * (np.sum(z**2, axis=0) / p)))
+            rotation = u @ vt
+            gain, criterion = float(np.sum(s)) - criterion, float(np.sum(s))
+        spread = float(np.sum(np.var((x @ rotation) ** 2, axis=0)))
+        if spread > best_spread + 1e-12:
+            best, best_spread = x @ rotation, spread
+    return best * scale[:, None]
 
 
 def order_and_sign(rotated: np.ndarray) -> np.ndarray:

@@ -1,27 +1,19 @@
 """Exact and approximate quantiles without gathering a column in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer.  The exact quantile here only ever sorts a bounded slice of
-values: a mergeable sketch (``percentile_approx``) brackets the two order
-statistics the interpolation needs, exact counts confirm the bracket, and
-equal-width histograms narrow it until at most ``slice_rows`` values remain
-per group.  Only one row per group reaches the driver between passes.
+aggregation buffer.  The exact quantile here counts equal values first, sorts
+the distinct ones over all tasks, and finds the two order statistics by running
+counts, so neither a large group nor a much repeated value meets in one task.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-# Rows per group that may be sorted in one task when picking order statistics.
-DEFAULT_SLICE_ROWS = 200_000
-# Accuracy of the sketch that brackets the order statistics; rank error is n / accuracy.
-SKETCH_ACCURACY = 100_000
-HISTOGRAM_BINS = 1024
+from ..session import materialize
 
 
 def approx_quantile(df: DataFrame, col: str, p: float, by: Sequence[str] = (), accuracy: int = 10_000) -> DataFrame:
@@ -29,136 +21,41 @@ def approx_quantile(df: DataFrame, col: str, p: float, by: Sequence[str] = (), a
     return df.groupBy(*by).agg(F.percentile_approx(F.col(col), F.lit(p), accuracy).cast("double").alias("quantile"))
 
 
-def exact_quantile(
-    df: DataFrame, col: str, p: float, by: Sequence[str] = (), slice_rows: int = DEFAULT_SLICE_ROWS
-) -> DataFrame:
+def exact_quantile(df: DataFrame, col: str, p: float, by: Sequence[str] = ()) -> DataFrame:
     """Linearly interpolated quantile (position ``1 + p (n - 1)``) of the non-null values.
 
     Returns one row per group of ``by`` that has at least one value, with column
     ``quantile``; with no ``by`` it returns one row, null when there are no values.
     """
-    spark = df.sparkSession
     by = list(by)
-    # The refinement passes all read this one column; keep it rather than rerun the input's plan.
-    values = df.select(*by, F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull()).persist()
-    try:
-        return _exact_quantile(spark, values, p, by, slice_rows)
-    finally:
-        values.unpersist()
-
-
-def _exact_quantile(spark, values: DataFrame, p: float, by: list, slice_rows: int) -> DataFrame:
-    delta = 2.0 / SKETCH_ACCURACY
-    stats = values.groupBy(*by).agg(
-        F.count("v").alias("n"),
-        F.min("v").alias("vmin"),
-        F.max("v").alias("vmax"),
-        F.percentile_approx("v", F.array(F.lit(max(p - delta, 0.0)), F.lit(min(p + delta, 1.0))), SKETCH_ACCURACY).alias(
-            "sketch"
-        ),
-    )
-    groups = []
-    for row in stats.collect():
-        n = row["n"]
-        if not n:
-            continue
-        h = 1.0 + p * (n - 1)
-        k = int(math.floor(h))
-        groups.append(
-            {
-                **{b: row[b] for b in by},
-                "n": n,
-                "k": k,
-                "k2": min(k + 1, n),
-                "frac": h - k,
-                "lo": float(row["sketch"][0]),
-                "hi": float(row["sketch"][1]),
-                "vmin": float(row["vmin"]),
-                "vmax": float(row["vmax"]),
-            }
+    counts = df.select(*by, F.col(col).cast("double").alias("v")).where("v is not null").groupBy(*by, "v").agg(F.count(F.lit(1)).alias("c"))
+    # Stored once, so that the sums of the sorted parts and the values agree on where parts end.
+    parts = materialize(counts.orderBy(*by, "v").withColumn("part", F.spark_partition_id()), "sorted-values")
+    earlier = Window.partitionBy(*by).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per part and group: what the parts before hold of the group, and the group's size.
+    starts = (
+        parts.groupBy(*by, "part")
+        .agg(F.sum("c").alias("held"))
+        .select(
+            *(F.col(b).alias(f"_{b}") for b in by),
+            F.col("part").alias("_part"),
+            F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"),
+            F.sum("held").over(Window.partitionBy(*by)).alias("n"),
         )
-    if not groups:
-        if by:
-            return spark.createDataFrame([], values.select(*by).schema.add("quantile", "double"))
-        return spark.createDataFrame([(None,)], "quantile double")
-
-    key_schema = values.select(*by).schema
-
-    def with_bounds(rows, extra=()):
-        """Attach each group's bracket (and ``extra`` fields) to its values."""
-        names = ["lo", "hi", *extra]
-        if not by:
-            return values.withColumns({c: F.lit(rows[0][c]) for c in names})
-        schema = StructType(list(key_schema.fields))
-        for c in names:
-            schema = schema.add(c, "long" if c in ("r1", "r2") else "double")
-        frame = spark.createDataFrame([tuple(r[b] for b in by) + tuple(r[c] for c in names) for r in rows], schema)
-        return values.join(F.broadcast(frame), by, "inner")
-
-    for _ in range(64):
-        joined = with_bounds(groups)
-        counts = {
-            tuple(r[b] for b in by): r
-            for r in joined.groupBy(*by)
-            .agg(
-                F.count_if(F.col("v") < F.col("lo")).alias("below"),
-                F.count_if((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))).alias("inside"),
-            )
-            .collect()
-        }
-        done = True
-        for g in groups:
-            c = counts[tuple(g[b] for b in by)]
-            g["below"], g["inside"] = c["below"], c["inside"]
-            if not (g["below"] < g["k"] and g["below"] + g["inside"] >= g["k2"]):
-                # The sketch missed: fall back to the whole range.
-                g["lo"], g["hi"] = g["vmin"], g["vmax"]
-                done = False
-            elif g["inside"] > slice_rows and g["lo"] < g["hi"]:
-                done = False
-        if done:
-            break
-        _narrow(by, groups, slice_rows, with_bounds)
-
-    for g in groups:
-        g["r1"], g["r2"] = g["k"] - g["below"], g["k2"] - g["below"]
-    joined = with_bounds(groups, ("r1", "r2", "frac"))
-    inside = joined.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-    ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy(*by, "lo").orderBy("v")))
-    picked = ranked.where((F.col("_r") == F.col("r1")) | (F.col("_r") == F.col("r2"))).groupBy(*by).agg(
-        F.max(F.when(F.col("_r") == F.col("r1"), F.col("v"))).alias("v1"),
-        F.max(F.when(F.col("_r") == F.col("r2"), F.col("v"))).alias("v2"),
-        F.first("frac").alias("frac"),
     )
-    result = picked.select(*by, (F.col("v1") + F.col("frac") * (F.col("v2") - F.col("v1"))).alias("quantile"))
-    # One row per group: small, and independent of the kept column once collected.
-    return spark.createDataFrame(result.collect(), result.schema)
-
-
-def _narrow(by, groups, slice_rows, with_bounds) -> None:
-    """Shrink each over-full bracket to the histogram bin holding the wanted order statistics."""
-    wide = [g for g in groups if g["inside"] > slice_rows and g["lo"] < g["hi"] and g["below"] < g["k"]]
-    if not wide:
-        return
-    joined = with_bounds(wide)
-    width = (F.col("hi") - F.col("lo")) / HISTOGRAM_BINS
-    binned = joined.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))).withColumn(
-        "bin", F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(HISTOGRAM_BINS - 1)).cast("int")
+    same = F.col("part") == F.col("_part")
+    for b in by:
+        same = same & F.col(b).eqNullSafe(F.col(f"_{b}"))
+    within = Window.partitionBy(*by, "part").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    place = 1 + F.lit(p) * (F.col("n") - 1)
+    low = F.floor(place)
+    high = F.least(low + 1, F.col("n"))
+    last = F.col("before") + F.col("upto")
+    holds = lambda rank: (last - F.col("c") < rank) & (last >= rank)
+    ranked = parts.join(starts, same).withColumn("upto", F.sum("c").over(within))
+    first, second = F.max(F.when(holds(low), F.col("v"))), F.max(F.when(holds(high), F.col("v")))
+    return (
+        ranked.where(holds(low) | holds(high))
+        .groupBy(*by)
+        .agg((first + F.max(place - low) * (second - first)).alias("quantile"))
     )
-    hist = binned.groupBy(*by, "bin").agg(F.count("*").alias("c"), F.min("v").alias("bmin"), F.max("v").alias("bmax"))
-    per_group: dict[tuple, list] = {}
-    for r in hist.collect():
-        per_group.setdefault(tuple(r[b] for b in by), []).append((r["bin"], r["c"], r["bmin"], r["bmax"]))
-    for g in wide:
-        bins = sorted(per_group.get(tuple(g[b] for b in by), []))
-        seen = g["below"]
-        lo = hi = None
-        for _, c, bmin, bmax in bins:
-            if lo is None and seen + c >= g["k"]:
-                lo = bmin
-            if seen + c >= g["k2"]:
-                hi = bmax
-                break
-            seen += c
-        if lo is not None and hi is not None:
-            g["lo"], g["hi"] = lo, hi

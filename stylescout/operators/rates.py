@@ -1,7 +1,6 @@
 """Per-90 rates of attacking actions, fused into one aggregate per player.
 
-The reference analysis made twelve passes over the events, one per summary,
-and joined the results.  Here every requested rate is one conditional count or
+Every requested rate is one conditional count or
 sum inside a single ``groupBy(player)``, so the events are scanned once, and
 partial aggregation combines rows map-side before the shuffle by player (which
 also makes a player with a huge share of events harmless).
@@ -84,7 +83,7 @@ def player_rates(
         # Only events with an xG can add to xA, so only those are shuffled for the lookup.
         lookup = lookup.where(F.col("shot_xg").isNotNull())
         xa = (
-            linked_goal_assists(attacking.select(*keys, "pass_goal_assist", "pass_assisted_shot_id"), lookup)
+            linked_goal_assists(attacking.select(*keys, "pass_goal_assist", "pass_assisted_shot_id"), lookup, by)
             .groupBy(*keys)
             .agg(F.sum("xa").alias("xa"))
         )

@@ -13,7 +13,7 @@ from ..operators import classify, minutes
 from ..operators.profiles import profiles_wide
 from ..sources.events import competition_events
 from ..sources.tables import read_match_events, read_matches
-from ..session import checkpoint
+from ..session import materialize
 
 
 def competition_event_table(
@@ -31,10 +31,10 @@ def shared_event_table(
     Minutes and profiles read the events in several branches (line-ups,
     substitutions, match lengths, acting players, the rates), and each branch
     prunes other columns, so without storing, every branch would scan the
-    delivery and shuffle it by event id again.  A reliable checkpoint in the
-    shared checkpoint folder is written once; the branches read it.
+    delivery and shuffle it by event id again.  A Parquet table in the shared
+    work folder is written once; each branch reads its own columns of it.
     """
-    return checkpoint(competition_event_table(spark, data_dir, competition_id))
+    return materialize(competition_event_table(spark, data_dir, competition_id), "competition-events")
 
 
 def stints_of(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:

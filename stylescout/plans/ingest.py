@@ -10,21 +10,21 @@ from ..operators.rates import attacking_events
 from ..sources import ingest as I
 from ..sources.events import latest_listings, latest_versions_by_id
 from ..sources.schema import EVENT_HEADER_COLUMNS
-from ..sources.tables import new_table_path, read_match_events, read_matches
+from ..sources.tables import job_table_path, read_match_events, read_matches
 from .base import competition_event_table
 from .sql import COMPETITION_EVENTS_SQL
 
 
 def snapshot_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered event row, written partitioned by competition and read back."""
-    path = new_table_path(spark, "raw_events")
+    path = job_table_path(spark, "raw_events", data_dir)
     table = I.write_snapshot(read_match_events(spark, data_dir), read_matches(spark, data_dir), path)
     return table.select(*EVENT_HEADER_COLUMNS, F.col("competition_id").cast("bigint"))
 
 
 def merge_event_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All delivered rows upserted into an empty event table keyed by id; the latest delivery wins."""
-    path = new_table_path(spark, "events")
+    path = job_table_path(spark, "events", data_dir)
     I.merge_events(read_match_events(spark, data_dir), path)
     return I.read_merged(spark, path).select(*EVENT_HEADER_COLUMNS)
 
@@ -32,7 +32,7 @@ def merge_event_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_match_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current listing row per match, upserted from the repeated listings."""
     matches = read_matches(spark, data_dir)
-    path = new_table_path(spark, "matches")
+    path = job_table_path(spark, "matches", data_dir)
     I.merge_listings(matches, path)
     return I.read_merged(spark, path).select(*matches.columns)
 
@@ -42,8 +42,8 @@ def ingest_match_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.write_clean_events(
         read_match_events(spark, data_dir),
         read_matches(spark, data_dir),
-        new_table_path(spark, "clean_events"),
-        new_table_path(spark, "quarantine"),
+        job_table_path(spark, "clean_events", data_dir),
+        job_table_path(spark, "quarantine", data_dir),
     )
 
 
@@ -52,7 +52,7 @@ def quarantine_invalid_events(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_match_events(spark, data_dir)
     latest = latest_versions_by_id(events)
     broken = Q.broken_rules(latest, read_matches(spark, data_dir), events.select("id"))
-    path = new_table_path(spark, "quarantine_rules")
+    path = job_table_path(spark, "quarantine_rules", data_dir)
     broken.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

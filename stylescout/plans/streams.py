@@ -1,8 +1,8 @@
 """Streaming queries over the delivered event table, read as a stream of arriving files.
 
-Each query consumes what has arrived (``availableNow``) into tables under a
-fresh folder of the output root, with its checkpoint beside them, and returns
-the final result read back from those tables.
+Each query consumes what has arrived (``availableNow``) into tables under the
+output root, with its checkpoint beside them, and returns the final result read
+back from those tables.  Called again, it goes on where it stopped.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions import vocabulary as V
 from ..sources.events import competition_listings, latest_listings
 from ..sources.schema import EVENT_HEADER_COLUMNS
-from ..sources.tables import new_table_path, path_exists, read_keyed_table, read_matches, table_path
+from ..sources.tables import job_table_path, path_exists, read_keyed_table, read_matches, table_path
 from ..streaming import minutes as SM
 from ..streaming.events import event_stream, run_batches, stream_event_table
 from ..streaming.lateness import run_late_report
@@ -32,14 +32,14 @@ def stream_source(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def stream_ingest_match_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table kept current from the delivered rows read as a stream."""
-    base = new_table_path(spark, "stream_events")
+    base = job_table_path(spark, "stream_events", data_dir)
     source = stream_source(spark, data_dir, "match_events")
     table = stream_event_table(spark, source, f"{base}/events", f"{base}/checkpoint")
     return table.select(*EVENT_HEADER_COLUMNS)
 
 
 def _contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = new_table_path(spark, "stream_minutes")
+    base = job_table_path(spark, "stream_minutes", data_dir)
     listings = competition_listings(read_matches(spark, data_dir), V.DEFAULT_COMPETITION_ID)
     handler = SM.contribution_handler(spark, f"{base}/events", f"{base}/contributions", listings)
     stream = event_stream(spark, stream_source(spark, data_dir, "match_events"))
@@ -63,7 +63,7 @@ def stream_player_xg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed match: delivered rows, rows later than an hour after the action, and the largest delay."""
-    base = new_table_path(spark, "late_report")
+    base = job_table_path(spark, "late_report", data_dir)
     listings = latest_listings(read_matches(spark, data_dir))
     stream = event_stream(spark, stream_source(spark, data_dir, "match_events"))
     run_late_report(stream, listings, f"{base}/report", f"{base}/checkpoint").awaitTermination()

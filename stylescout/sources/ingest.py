@@ -144,4 +144,6 @@ def write_clean_events(events: DataFrame, matches: DataFrame, path: str, quarant
         write_table(clean.sortWithinPartitions("competition_id"), path, ["competition_id"])
     finally:
         latest.unpersist()
-    return events.sparkSession.read.parquet(path).select(*CLEAN_COLUMNS)
+    # Partition values come back as the narrowest type that fits; the table's own is kept.
+    table = events.sparkSession.read.parquet(path)
+    return table.withColumn("competition_id", F.col("competition_id").cast("bigint")).select(*CLEAN_COLUMNS)

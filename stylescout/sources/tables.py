@@ -7,11 +7,11 @@ into a keyed table and only rewrites the hash buckets that the new rows touch.
 
 from __future__ import annotations
 
-import os
+import hashlib
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import work_dir
@@ -48,10 +48,10 @@ def read_scouting_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Where the named jobs write their tables: ``spark.stylescout.output.dir`` if set,
-    else ``tables/`` under the shared work folder (``spark.checkpoint.dir``)."""
+    """Where the named jobs write their tables: ``spark.stylescout.output.dir`` if set, to last from run to run,
+    else a folder of this application under the shared work folder (``spark.checkpoint.dir``)."""
     configured = spark.conf.get("spark.stylescout.output.dir", None)
-    return (configured or f"{work_dir(spark)}/tables").rstrip("/")
+    return (configured or f"{work_dir(spark)}/tables-{spark.sparkContext.applicationId}").rstrip("/")
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -70,17 +70,13 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
 def latest_by_key(df: DataFrame, keys: Sequence[str], latest: Sequence[str | Column]) -> DataFrame:
     """One row per key: the row with the greatest ``latest`` values (compared left to right).
 
-    An aggregate, not a window: each task first reduces its own rows of a key
-    to one (partial aggregation), so a key delivered millions of times, or a
-    group of copies holding a large share of the rows, never lands whole in
-    one task.  Rows tied on ``latest`` must be copies; any of them is kept.
+    Only the columns that are used afterwards are read and shuffled, and each
+    task drops all but its own latest row of a key before the shuffle, so a key
+    delivered millions of times never lands whole in one task.  Rows tied on
+    ``latest`` must be copies; any of them is kept.
     """
-    ranks = [F.col(c) if isinstance(c, str) else c for c in latest]
-    rest = [c for c in df.columns if c not in keys]
-    if not rest:
-        return df.select(*keys).distinct()
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*ranks)).alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)
+    newest = Window.partitionBy(*keys).orderBy(*((F.col(c) if isinstance(c, str) else c).desc() for c in latest))
+    return df.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -218,6 +214,6 @@ def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET)
 
 
-def new_table_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unused table path under the output root."""
-    return os.path.join(output_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+def job_table_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The place of a job's table under the output root: the same for each run over one data folder."""
+    return f"{output_root(spark)}/{name}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"

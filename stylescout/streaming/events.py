@@ -48,11 +48,19 @@ def run_batches(
     return writer.start()
 
 
+def stage_name(batch: DataFrame, batch_id: int) -> str:
+    """A name for what a micro-batch writes, the same when it is replayed and that of no other stream's batch."""
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not stream:
+        raise RuntimeError("a micro-batch can only be handled inside its stream")
+    return f"{stream}-{batch_id}"
+
+
 def upsert_events(table: str) -> Callable[[DataFrame, int], None]:
     """A batch handler that merges the batch into the event table at ``table``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_events(batch, table, stage_name=f"batch-{batch_id}")
+        merge_events(batch, table, stage_name=stage_name(batch, batch_id))
 
     return handle
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.quality import delivery_delays, late_counts
 from ..sources.tables import upsert_table
+from .events import stage_name
 
 
 def late_report_stream(
@@ -30,7 +31,7 @@ def run_late_report(
     """Start the report: update mode, each trigger's rows upserted into ``table`` by match."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_table(batch, table, ["match_id"], stage_name=f"batch-{batch_id}")
+        upsert_table(batch, table, ["match_id"], stage_name=stage_name(batch, batch_id))
 
     writer = (
         late_report_stream(events, listings)

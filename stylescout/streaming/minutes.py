@@ -23,6 +23,7 @@ from ..operators.rates import attacking_events
 from ..sources.events import flatten_events
 from ..sources.ingest import merge_events, read_merged
 from ..sources.tables import BUCKET, DEFAULT_BUCKETS, bucket_of, path_exists, read_group_table, replace_groups
+from .events import stage_name
 
 
 def match_contributions(flat: DataFrame) -> DataFrame:
@@ -62,10 +63,11 @@ def contribution_handler(
     scope = F.broadcast(listings.select("match_id").distinct())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        stage = stage_name(batch, batch_id)
         batch = batch.persist()
         try:
             matches = touched_matches(spark, batch, events_table)
-            merge_events(batch, events_table, stage_name=f"events-{batch_id}")
+            merge_events(batch, events_table, stage_name=f"events-{stage}")
         finally:
             batch.unpersist()
         if not matches:
@@ -74,7 +76,7 @@ def contribution_handler(
         flat = flatten_events(events).join(scope, "match_id")
         touched = spark.createDataFrame([(m,) for m in matches], "match_id bigint")
         replace_groups(
-            match_contributions(flat), touched, contributions_table, ["match_id"], stage_name=f"contrib-{batch_id}"
+            match_contributions(flat), touched, contributions_table, ["match_id"], stage_name=f"contributions-{stage}"
         )
 
     return handle

@@ -19,11 +19,11 @@ def test_exact_quantile_equals_linear_interpolation(spark):
         rows += [(g, float(v)) for v in values]
         rows += [(g, None)] * 5
     df = spark.createDataFrame(rows, "g int, v double")
-    got = {r["g"]: r["quantile"] for r in exact_quantile(df, "v", 0.95, ["g"], slice_rows=20).collect()}
+    got = {r["g"]: r["quantile"] for r in exact_quantile(df, "v", 0.95, ["g"]).collect()}
     for g in range(3):
         values = np.array([v for gg, v in rows if gg == g and v is not None])
         assert got[g] == pytest.approx(float(np.quantile(values, 0.95)), abs=1e-9)
-    whole = exact_quantile(df, "v", 0.95, slice_rows=20).first()["quantile"]
+    whole = exact_quantile(df, "v", 0.95).first()["quantile"]
     assert whole == pytest.approx(float(np.quantile([v for _, v in rows if v is not None], 0.95)), abs=1e-9)
 
 
@@ -105,6 +105,24 @@ def sequential_ward(points: np.ndarray):
     return merges
 
 
+def test_quantile_of_much_repeated_values(spark):
+    df = spark.range(2000).selectExpr("cast(if(id < 1000, 1.0, 1.0000001) as double) as v")
+    assert exact_quantile(df, "v", 0.5).first()["quantile"] == pytest.approx(1.00000005, abs=1e-12)
+    assert exact_quantile(df, "v", 0.2).first()["quantile"] == 1.0
+
+
+def test_varimax_is_no_worse_than_from_random_starts():
+    from stylescout.operators.components import varimax
+
+    rng = np.random.default_rng(4)
+    loadings = rng.standard_normal((20, 6))
+    spread = lambda x: np.var((x / np.sqrt((x**2).sum(axis=1))[:, None]) ** 2, axis=0).sum()
+    best = spread(varimax(loadings))
+    for _ in range(30):
+        turned = loadings @ np.linalg.qr(rng.standard_normal((6, 6)))[0]
+        assert spread(varimax(turned, starts=0)) <= best + 1e-7
+
+
 @pytest.fixture(scope="module")
 def blobs(spark):
     rng = np.random.default_rng(21)
@@ -114,9 +132,10 @@ def blobs(spark):
     return spark.createDataFrame(rows, "player_id long, c array<double>"), pts
 
 
-def test_ward_tree_equals_sequential_ward(spark, blobs):
+@pytest.mark.parametrize("one_task", [1, 10, 2048])
+def test_ward_tree_equals_sequential_ward(spark, blobs, one_task):
     points, pts = blobs
-    tree = CL.ward_linkage(CL.initial_clusters(points)).collect()
+    tree = CL.ward_linkage(CL.initial_clusters(points), one_task=one_task).collect()
     want = sequential_ward(pts)
     assert len(tree) == len(pts) - 1
     got = {tuple(r["members"]): r["height"] for r in tree}

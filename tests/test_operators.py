@@ -122,3 +122,21 @@ def test_rates_fill_zero_and_handle_zero_minutes(spark):
     assert set(rates) == {1, 2}
     assert rates[1]["xg"] == 1.3 and rates[1]["npxg"] == 0.5 and rates[1]["goals"] == 1.0
     assert rates[2]["xg"] == 0.0 and rates[2]["npxg"] == 0.0 and rates[2]["goals"] == 0.0
+
+
+def test_assists_link_within_their_group(spark):
+    from stylescout.operators.assists import linked_goal_assists
+
+    assists = spark.createDataFrame([(1, "s", True), (2, "s", True)], "season_id int, pass_assisted_shot_id string, pass_goal_assist boolean")
+    shots = spark.createDataFrame([(2, "s", 0.5)], "season_id int, id string, shot_xg double")
+    found = {r["season_id"]: r["xa"] for r in linked_goal_assists(assists, shots, ["season_id"]).collect()}
+    assert found == {1: 0.0, 2: 0.5}
+
+
+def test_deduplication_reads_only_what_is_used(spark, small_dir):
+    from stylescout.sources.events import latest_versions_by_id
+    from stylescout.sources.tables import read_match_events
+
+    lengths = latest_versions_by_id(read_match_events(spark, small_dir)).groupBy("match_id").agg({"minute": "max"})
+    plan = lengths._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<id:string,match_id:bigint,minute:int,ingested_at:timestamp>" in plan
