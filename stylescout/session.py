@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +12,14 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "stylescout", driver_memory: str = "8g"
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "stylescout", driver_memory: str = "8g",
+    checkpoint_dir: str | None = None,
 ) -> SparkSession:
-    """A session tuned for the event jobs: ANSI SQL, AQE with skew handling, no web UI."""
+    """A session tuned for the event jobs: ANSI SQL, AQE with skew handling, no web UI.
+
+    ``checkpoint_dir`` is the folder for intermediate tables, which all
+    executors must share; without it the session's ``spark.checkpoint.dir`` holds.
+    """
     builder = (
         SparkSession.builder.master(master)
         .config("spark.driver.memory", driver_memory)
@@ -30,25 +34,20 @@ def build_session(
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
 
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``.  Only a local-mode session without that
-    setting gets a fresh private folder; on a cluster the setting is required,
-    since a machine-local folder is not visible to other executors.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder; one of
+    them must be set, since a machine-local folder is not visible to executors.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        configured = tempfile.mkdtemp(prefix="stylescout-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+        raise RuntimeError("no folder for intermediate tables: pass checkpoint_dir to build_session or set spark.checkpoint.dir")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")

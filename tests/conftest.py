@@ -23,7 +23,7 @@ def spark():
     session = build_session("local[4]", shuffle_partitions=4, driver_memory="4g")
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="stylescout-test-ck-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stylescout-test-ck-"))
     yield session
     session.stop()
 
