@@ -3,7 +3,8 @@
 Runs of ``run`` lines are the unit: any longer repeat is made of them.  Of every
 such window the line with the least hash is its fingerprint, so equal windows
 choose the same line, and a repeat of ``run`` lines always shares a fingerprint
-with its first place.  Only fingerprints that occur again are looked at further:
+with its first place.  A line of ``LONG_LINE`` words is a passage by itself and
+makes a window of its own, since it may repeat between other lines.  Only fingerprints that occur again are looked at further:
 they are extended both ways to the windows around them, and windows that have
 an earlier equal are deleted.
 """
@@ -14,31 +15,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .text import free_name, let, text_or_empty
+from .text import WORD, free_name, let, text_or_empty
 
-# The shortest run that is deleted, in lines.
+# The shortest run that is deleted, in lines; a line of so many words is one by itself.
 RUN = 2
+LONG_LINE = 50
 
 
 def _lines(text: Column) -> Column:
     return F.split(text_or_empty(text), "\n")
 
 
-def _windows(hashes: Column, run: int) -> Column:
-    """For each window of ``run`` lines: its place, its least line hash and the hash of the whole window."""
+def _windows(hashes: Column, long_lines: Column, run: int) -> Column:
+    """For each window of ``run`` lines, and each long line: its place and size, its least line hash and its own hash."""
     starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - (run - 1), F.lit(0)))
     blank = F.xxhash64(F.lit(""))
     least = lambda values: F.array_min(F.array(*(F.nullif(v, blank) for v in values)))
+
+    def window(line: Column, size: int, fingerprint: Column, own: Column) -> Column:
+        return F.struct(line.alias("line"), F.lit(size).alias("size"), fingerprint.alias("fingerprint"), own.alias("window"))
+
     windows = F.transform(
         starts,
-        lambda _, i: F.struct(
-            i.alias("line"),
-            least([F.get(hashes, i + k) for k in range(run)]).alias("fingerprint"),
-            F.xxhash64(*(F.get(hashes, i + k) for k in range(run))).alias("window"),
+        lambda _, i: window(
+            i, run, least([F.get(hashes, i + k) for k in range(run)]), F.xxhash64(*(F.get(hashes, i + k) for k in range(run)))
         ),
     )
+    # Hashed once more, a long line's fingerprint is not that of the windows around it.
+    alone = F.transform(long_lines, lambda i: let(F.xxhash64(F.get(hashes, i)), lambda h: window(i, 1, h, h)))
     # Empty lines alone are layout, not a repeated passage.
-    return F.filter(windows, lambda w: w["fingerprint"].isNotNull())
+    return F.concat(F.filter(windows, lambda w: w["fingerprint"].isNotNull()), alone)
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run: int = RUN) -> DataFrame:
@@ -46,13 +52,20 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Earlier means in a document with a smaller id, or further up in the same one.
     """
-    hashes = F.transform(_lines(docs[text_col]), lambda line: F.xxhash64(line))
+
+    def read(lines: Column) -> Column:
+        # So many words have at least so many characters, and a space between each two.
+        is_long = lambda line: (F.length(line) >= 2 * LONG_LINE - 1) & (F.regexp_count(line, F.lit(WORD)) >= LONG_LINE)
+        long_lines = F.transform(lines, lambda line, i: F.when(is_long(line), i))
+        return F.struct(F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"), F.array_compact(long_lines).alias("long"))
+
     document = docs.select(
-        docs[id_col].alias("id"), F.xxhash64(text_or_empty(docs[text_col])).alias("text_hash"), hashes.alias("hashes")
-    )
-    windows = materialize(
-        document.select("id", "text_hash", F.explode(_windows(F.col("hashes"), run)).alias("w")).select("id", "text_hash", "w.*"), "line-windows"
+        docs[id_col].alias("id"),
+        F.xxhash64(text_or_empty(docs[text_col])).alias("text_hash"),
+        let(_lines(docs[text_col]), read).alias("lines"),
     )
+    windows = F.explode(_windows(F.col("lines.hashes"), F.col("lines.long"), run)).alias("w")
+    windows = materialize(document.select("id", "text_hash", windows).select("id", "text_hash", "w.*"), "line-windows")
     place = F.struct("id", "line", "text_hash")
     again = (
         windows.groupBy("fingerprint").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter(F.col("first") < F.col("last")).select("fingerprint")
@@ -63,7 +76,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         shared.join(firsts.select("window", "first"), "window")
         .filter(place > F.col("first"))
         .groupBy("id", "text_hash")
-        .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("line", F.col("line") + (run - 1))))).alias("lines"))
+        .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("line", F.col("line") + F.col("size") - 1)))).alias("lines"))
     )
 
 
@@ -73,7 +86,8 @@ def delete_repeated_runs(
     """All rows and columns of ``docs``, with repeated runs of lines deleted from the texts, and ``n_removed``.
 
     ``length_col`` names a column that holds the texts' lengths, to be kept right.
-    The first place of a run, by id and then by line, keeps it.  A text that was
+    A run has ``run`` lines or more, or one of ``LONG_LINE`` words or more.  The
+    first place of a run, by id and then by line, keeps it.  A text that was
     all repeated becomes empty; a null text stays null and holds no lines.  Rows
     equal in id and text are one document and change alike.  A null id comes
     before all others.
@@ -82,7 +96,6 @@ def delete_repeated_runs(
     removed = free_name(docs.columns, "n_removed")
     same = docs[id_col].eqNullSafe(runs["id"]) & (F.xxhash64(text_or_empty(docs[text_col])) == runs["text_hash"])
 
-
     def rest(lines: Column) -> Column:
         places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), runs["lines"])
         return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
