@@ -19,6 +19,8 @@ ATTACKING_POSITIONS = (
     "Secondary Striker",
 )
 
+GOALKEEPER_POSITION = "Goalkeeper"
+
 # Pitch geometry on the provider's 120 x 80 pitch, attacking towards x = 120:
 # thirds end at x = 40 and x = 80, the penalty box starts at x = 102 between y = 18 and y = 62.
 PITCH_LENGTH = 120.0

@@ -103,6 +103,29 @@ def player_stints(events: DataFrame) -> DataFrame:
     )
 
 
+def recovered_starters(events: DataFrame) -> DataFrame:
+    """Starters, and their minutes, of teams without a delivered line-up.
+
+    Whoever acts for such a team and did not come on as a substitute must have
+    started.  They are off at their substitution, else at the match length.
+    """
+    team, player = ["match_id", "team_id"], ["match_id", "player_id"]
+    acting = events.where(F.col("team_id").isNotNull())
+    # Counted over all events of a team, so one aggregate tells which teams lack a line-up.
+    listed = F.count_if((F.col("type_name") == "Starting XI") & (F.size("tactics_lineup") > 0))
+    unlisted = acting.groupBy(*team).agg(listed.alias("lineups")).where("lineups = 0").select(*team)
+    players = acting.where(F.col("player_id").isNotNull()).select(*team, "player_id").distinct().join(unlisted, team, "left_semi")
+    changes = substitutions(events)
+    came_on = changes.select("match_id", F.col("player_on_id").alias("player_id"))
+    off = changes.groupBy("match_id", F.col("player_off_id").alias("player_id")).agg(F.min("minute").alias("time_off"))
+    return (
+        players.join(came_on, player, "left_anti")
+        .join(off, player, "left")
+        .join(match_lengths(events), "match_id")
+        .select(*team, "player_id", F.coalesce("time_off", "match_length").alias("minutes_played"))
+    )
+
+
 def total_minutes(stints: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Minutes per player (and per ``by`` column) summed over all matches and teams, keyed by id."""
     return stints.groupBy(*by, "player_id").agg(

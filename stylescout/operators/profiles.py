@@ -17,7 +17,7 @@ def profiles_wide(
     names: DataFrame,
     by: Sequence[str] = (),
     features: Sequence[str] = V.PROFILE_FEATURES,
-    positions: Sequence[str] = V.ATTACKING_POSITIONS,
+    positions: Sequence[str] | None = V.ATTACKING_POSITIONS,
 ) -> DataFrame:
     """One row per player: ``player_id, player_name, total_minutes`` and one column per feature.
 

@@ -18,8 +18,10 @@ from ..functions.columns import per90, slug
 from .assists import linked_goal_assists
 
 
-def attacking_events(events: DataFrame, positions: Sequence[str] = V.ATTACKING_POSITIONS) -> DataFrame:
-    """Events made in the given positions; matching is exact, a null position never matches."""
+def attacking_events(events: DataFrame, positions: Sequence[str] | None = V.ATTACKING_POSITIONS) -> DataFrame:
+    """Events made in the given positions; matching is exact, a null position never matches.  None keeps all events."""
+    if positions is None:
+        return events
     return events.where(F.col("position_name").isin(*positions))
 
 
@@ -56,17 +58,21 @@ def player_rates(
     events: DataFrame,
     features: Sequence[str],
     by: Sequence[str] = (),
-    positions: Sequence[str] = V.ATTACKING_POSITIONS,
+    positions: Sequence[str] | None = V.ATTACKING_POSITIONS,
     lookup_events: DataFrame | None = None,
+    key: str = "player_id",
+    link_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Per-90 rates of ``features`` per player (and ``by`` group).
+    """Per-90 rates of ``features`` per player (and ``by`` group), or per value of another ``key``.
 
     ``events`` carry ``total_minutes`` (see ``attach_minutes``) and, for the
     ``type_`` features, ``type_class``.  One row per player with at least one
     event in ``positions``.  ``xa`` links goal assists to shots among
-    ``lookup_events`` (default: ``events``, all positions).
+    ``lookup_events`` (default: ``events``, all positions) that agree with them
+    in ``link_by`` (default: ``by``).
     """
-    keys = [*by, "player_id"]
+    keys = [*by, key]
+    link_by = by if link_by is None else link_by
     aggs = feature_aggregates()
     unknown = [f for f in features if f not in aggs and f != "xa"]
     if unknown:
@@ -83,7 +89,9 @@ def player_rates(
         # Only events with an xG can add to xA, so only those are shuffled for the lookup.
         lookup = lookup.where(F.col("shot_xg").isNotNull())
         xa = (
-            linked_goal_assists(attacking.select(*keys, "pass_goal_assist", "pass_assisted_shot_id"), lookup, by)
+            linked_goal_assists(
+                attacking.select(*dict.fromkeys([*keys, *link_by]), "pass_goal_assist", "pass_assisted_shot_id"), lookup, link_by
+            )
             .groupBy(*keys)
             .agg(F.sum("xa").alias("xa"))
         )

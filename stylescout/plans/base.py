@@ -67,14 +67,24 @@ def profile_table(
     data_dir: str,
     by: Sequence[str] = (),
     features: Sequence[str] = V.PROFILE_FEATURES,
+    positions: Sequence[str] | None = V.ATTACKING_POSITIONS,
+    competition_id: int | None = V.DEFAULT_COMPETITION_ID,
 ) -> DataFrame:
     """Wide per-90 profiles of the competition's attackers, one row per player (and ``by`` group)."""
-    events = shared_event_table(spark, data_dir)
+    return profiles_of(shared_event_table(spark, data_dir, competition_id), by, features, positions)
+
+
+def profiles_of(
+    events: DataFrame,
+    by: Sequence[str] = (),
+    features: Sequence[str] = V.PROFILE_FEATURES,
+    positions: Sequence[str] | None = V.ATTACKING_POSITIONS,
+) -> DataFrame:
+    """The same from a stored event table."""
     ewm, totals = with_minutes(events, by)
     if any(f.startswith("type_") for f in features):
         ewm = classified(ewm, by)
-    wide = profiles_wide(ewm, totals, by, features)
-    return wide
+    return profiles_wide(ewm, totals, by, features, positions)
 
 
 def acting_names(events: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The three end-to-end jobs a data team schedules: minutes, profiles and style shortlists.
+"""The end-to-end jobs a data team schedules: minutes, profiles, their renewal and style shortlists.
 
 Each job reads the delivered tables, deduplicates events and listings, and
 writes its tables under ``<output root>/<job>/``, replacing what an earlier
@@ -10,15 +10,20 @@ written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions import vocabulary as V
 from ..operators import clustering as CL
 from ..operators.components import fit_components
 from ..operators.profiles import profiles_long
-from ..sources.tables import output_root, write_table
-from .base import shared_event_table, profile_table, stints_of
+from ..session import materialize
+from ..sources.events import competition_events
+from ..sources.ingest import load_events, merge_events, read_merged
+from ..sources.tables import output_root, read_match_events, read_matches, write_table
+from .base import profile_table, profiles_of, shared_event_table, stints_of
 from .clustering import partners_of, style_points, request_targets
 from .components import rotated_loading_frame, variance_frame
+from .profiles import PLAYER_PROFILES_SQL
 from ..operators.minutes import total_minutes
 
 
@@ -40,6 +45,36 @@ def attacker_profiles_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     return write_table(profiles_long(profile_table(spark, data_dir)), f"{base}/profiles")
 
 
+def refresh_profiles_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, loaded_until: str = "2024-01-01T00:00:00Z"
+) -> DataFrame:
+    """Save the event table, merge newer deliveries into it and renew the attacker profiles from it.
+
+    What was delivered before ``loaded_until`` is the first load, the rest the
+    second.  Profiles are built from the saved table after each; returns both
+    values of every player and feature, so changes show.
+    """
+    base = job_dir(spark, "refresh_profiles", out_dir)
+    deliveries, matches = read_match_events(spark, data_dir), read_matches(spark, data_dir)
+    saved = f"{base}/events"
+    first = F.col("ingested_at") < F.to_timestamp(F.lit(loaded_until))
+
+    def renewed(name: str, suffix: str) -> DataFrame:
+        events = materialize(competition_events(read_merged(spark, saved), matches), "competition-events")
+        profiles = write_table(profiles_long(profiles_of(events)), f"{base}/{name}")
+        return profiles.select(
+            "player_id", "feature", F.col("total_minutes").alias(f"minutes_{suffix}"), F.col("value").alias(f"value_{suffix}")
+        )
+
+    load_events(deliveries.where(first), saved)
+    before = renewed("profiles_first_load", "before")
+    merge_events(deliveries.where(~first), saved)
+    after = renewed("profiles", "after")
+    return before.join(after, ["player_id", "feature"], "full").select(
+        "player_id", "feature", "minutes_before", "minutes_after", "value_before", "value_after"
+    )
+
+
 def style_shortlist_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 3
 ) -> DataFrame:
@@ -71,3 +106,15 @@ def written_tables(spark: SparkSession, job: str, out_dir: str | None = None) ->
     names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
     return {n: spark.read.parquet(f"{base}/{n}") for n in sorted(names)}
 
+
+
+def _profiles_before_sql(day: str) -> str:
+    """The profile SQL over the events delivered before a day."""
+    delivered = f"WITH match_events AS (SELECT * FROM main.match_events WHERE ingested_at < TIMESTAMP '{day}'), listing AS"
+    return PLAYER_PROFILES_SQL.replace("WITH listing AS", delivered, 1)
+
+
+REFRESH_PROFILES_SQL = f"""
+SELECT player_id, feature, b.total_minutes AS minutes_before, a.total_minutes AS minutes_after,
+  b.value AS value_before, a.value AS value_after
+FROM ({_profiles_before_sql("2024-01-01")}) b FULL JOIN ({PLAYER_PROFILES_SQL}) a USING (player_id, feature)"""

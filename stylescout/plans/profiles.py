@@ -163,13 +163,18 @@ def shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL of the rate and profile queries.
 ATTACKING_SQL = ", ".join(f"'{p}'" for p in V.ATTACKING_POSITIONS)
 
-CLASSIFIED_SQL = (
-    STINTS_SQL
-    + """,
+ATTACKER_SQL = f"position.name IN ({ATTACKING_SQL})"
+
+
+def classified_sql(source: str = "ewm", kept: str = ATTACKER_SQL) -> str:
+    """Common tables up to ``att``: the events of ``source`` that satisfy ``kept``, with their class and xA."""
+    return (
+        STINTS_SQL
+        + f""",
 ewm AS (SELECT ev.*, t.total_minutes FROM ev JOIN totals t ON t.player_id = ev.player.id),
 th AS (SELECT quantile_cont(pass.length, 0.95) AS t FROM ewm),
 cls AS (
-  SELECT ewm.*, CASE
+  SELECT s.*, CASE
     WHEN type.name = 'Pass' THEN CASE
       WHEN (pass.length >= th.t) IS NULL THEN NULL
       WHEN pass.length >= th.t THEN 'Long.Pass'
@@ -188,17 +193,18 @@ cls AS (
       WHEN location[1] <= 80 THEN 'Middle.Pressure'
       ELSE 'High.Pressure' END
     ELSE type.name END AS type_class
-  FROM ewm, th
+  FROM {source} s, th
 ),
 att AS (
   SELECT cls.*, regexp_replace(regexp_replace(lower(type_class), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g') AS type_slug,
     CASE WHEN pass.goal_assist IS NOT NULL
-      THEN coalesce((SELECT s.shot.statsbomb_xg FROM ewm s WHERE s.id = cls.pass.assisted_shot_id), 0) END AS xa
-  FROM cls WHERE position.name IN ("""
-    + ATTACKING_SQL
-    + """)
+      THEN coalesce((SELECT s.shot.statsbomb_xg FROM {source} s WHERE s.id = cls.pass.assisted_shot_id), 0) END AS xa
+  FROM cls WHERE {kept}
 )"""
-)
+    )
+
+
+CLASSIFIED_SQL = classified_sql()
 
 
 def _rate_sql(count_exprs: dict[str, str]) -> str:
@@ -260,7 +266,7 @@ XG_RATE_SQL = rate_sql(["xg"])
 NON_PENALTY_XG_RATE_SQL = rate_sql(["npxg"])
 XA_RATE_SQL = rate_sql(["xa"])
 PROFILE_WIDE_SQL = rate_sql(list(V.PROFILE_FEATURES))
-def _rate_select(features) -> str:
+def rate_select(features) -> str:
     return ",\n  ".join(
         f"CASE WHEN max(total_minutes) = 0 THEN 0.0 ELSE ({FEATURE_SQL[f]}) / max(total_minutes) * 90 END AS {f}"
         for f in features
@@ -273,7 +279,7 @@ PLAYER_PROFILES_SQL = (
 wide AS (
   SELECT player.id AS player_id,
   """
-    + _rate_select(V.PROFILE_FEATURES)
+    + rate_select(V.PROFILE_FEATURES)
     + """
   FROM att GROUP BY player.id
 )

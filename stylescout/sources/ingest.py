@@ -17,7 +17,7 @@ from ..functions.columns import coord
 from ..operators.quality import LOCATION_RANGE, LOCATION_SIZE, UNLISTED_MATCH, location_range_broken, location_size_broken
 from ..session import broadcast_if_small
 from .events import latest_listings, latest_versions_by_id
-from .tables import latest_by_key, read_keyed_table, upsert_table, write_table
+from .tables import read_keyed_table, upsert_table, write_keyed_table, write_table
 
 
 def with_competition(events: DataFrame, matches: DataFrame) -> DataFrame:
@@ -50,14 +50,17 @@ def merge_events(deliveries: DataFrame, path: str, stage_name: str | None = None
     merging the same rows again leaves the table unchanged.  Bucket files are
     sorted by match, so reading a few matches skips most row groups.
     """
-    latest = latest_by_key(deliveries, ["id"], ["ingested_at"])
-    upsert_table(latest, path, ["id"], ["ingested_at"], stage_name=stage_name, sort_by=["match_id"])
+    upsert_table(deliveries, path, ["id"], ["ingested_at"], stage_name=stage_name, sort_by=["match_id"])
+
+
+def load_events(deliveries: DataFrame, path: str) -> None:
+    """Start the event table at ``path`` anew with the latest version of each delivered event."""
+    write_keyed_table(deliveries, path, ["id"], ["ingested_at"], sort_by=["match_id"])
 
 
 def merge_listings(listings: DataFrame, path: str, stage_name: str | None = None) -> None:
     """Upsert match listings into the table at ``path``; the latest ``last_updated`` wins."""
-    latest = latest_by_key(listings, ["match_id"], ["last_updated"])
-    upsert_table(latest, path, ["match_id"], ["last_updated"], stage_name=stage_name)
+    upsert_table(listings, path, ["match_id"], ["last_updated"], stage_name=stage_name)
 
 
 def read_merged(spark, path: str) -> DataFrame:

@@ -85,12 +85,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))
 
 
-def _remove(spark: SparkSession, path: str) -> None:
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run."""
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def write_keyed_table(
+    rows: DataFrame, path: str, keys: Sequence[str], latest: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS, sort_by: Sequence[str] = ()
+) -> None:
+    """Write the latest row per key as a new keyed table at ``path``, in place of what an earlier load left there."""
+    newest = latest_by_key(rows, keys, latest) if latest else rows.dropDuplicates(list(keys))
+    _write_buckets(newest.withColumn(BUCKET, bucket_of(keys, buckets)), path, sort_by, "static")
+
+
+def _write_buckets(rows: DataFrame, path: str, sort_by: Sequence[str], overwrite: str) -> None:
+    """Write rows by bucket; a bucket is written by as many tasks as its size asks for."""
+    dealt = rows.hint("rebalance", F.col(BUCKET)).sortWithinPartitions(BUCKET, *sort_by)
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy(BUCKET).parquet(path)
+    # A dynamic overwrite leaves no completion marker at the table root; write one,
+    # so later merges know the table holds rows to merge with.
+    _touch(rows.sparkSession, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def upsert_table(
     updates: DataFrame,
     path: str,
@@ -117,42 +135,31 @@ def upsert_table(
     rows inside each bucket file, so filters on those columns skip row groups.
     """
     spark = updates.sparkSession
+    if not path_exists(spark, path + "/_SUCCESS"):
+        # Nothing to merge with, and a rerun after a stop starts anew: one write does.
+        write_keyed_table(updates, path, keys, latest, buckets, sort_by)
+        return
     incoming = updates.withColumn(BUCKET, bucket_of(keys, buckets)).withColumn("_src", F.lit(1))
     staging = f"{path.rstrip('/')}_staging/{stage_name or uuid.uuid4().hex}"
     made_staging = not path_exists(spark, staging + "/_SUCCESS")
     if made_staging:
-        if path_exists(spark, path + "/_SUCCESS"):
-            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-            stored = (
-                spark.read.parquet(path)
-                .where(F.col(BUCKET).isin(touched))
-                .select(*updates.columns, BUCKET)
-                .withColumn("_src", F.lit(0))
-            )
-            both = stored.unionByName(incoming)
-        else:
-            both = incoming
-        merged = latest_by_key(both, keys, [*latest, "_src"]).drop("_src")
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        stored = (
+            spark.read.parquet(path)
+            .where(F.col(BUCKET).isin(touched))
+            .select(*updates.columns, BUCKET)
+            .withColumn("_src", F.lit(0))
+        )
+        merged = latest_by_key(stored.unionByName(incoming), keys, [*latest, "_src"]).drop("_src")
         merged.write.mode("overwrite").parquet(staging)
     _replace_buckets(spark, staging, path, sort_by)
     if made_staging:
-        _remove(spark, staging)
+        remove_path(spark, staging)
 
 
 def _replace_buckets(spark: SparkSession, staging: str, path: str, sort_by: Sequence[str] = ()) -> None:
     """Overwrite the buckets present in ``staging`` in the table at ``path``; others stay."""
-    staged = spark.read.parquet(staging).repartition(BUCKET)
-    if sort_by:
-        staged = staged.sortWithinPartitions(*sort_by)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    # A dynamic overwrite leaves no completion marker at the table root; write one,
-    # so later merges know the table holds rows to merge with.
-    _touch(spark, f"{path.rstrip('/')}/_SUCCESS")
+    _write_buckets(spark.read.parquet(staging), path, sort_by, "dynamic")
 
 
 def _touch(spark: SparkSession, path: str) -> None:
@@ -201,7 +208,7 @@ def replace_groups(
         marked.write.mode("overwrite").parquet(staging)
     _replace_buckets(spark, staging, path)
     if made_staging:
-        _remove(spark, staging)
+        remove_path(spark, staging)
 
 
 def read_group_table(spark: SparkSession, path: str) -> DataFrame:

@@ -22,7 +22,7 @@ from ..operators.minutes import player_stints
 from ..operators.rates import attacking_events
 from ..sources.events import flatten_events
 from ..sources.ingest import merge_events, read_merged
-from ..sources.tables import BUCKET, DEFAULT_BUCKETS, bucket_of, path_exists, read_group_table, replace_groups
+from ..sources.tables import BUCKET, DEFAULT_BUCKETS, bucket_of, path_exists, read_group_table, remove_path, replace_groups
 from .events import stage_name
 
 
@@ -42,8 +42,8 @@ def match_contributions(flat: DataFrame) -> DataFrame:
     return stints.join(attacking, ["match_id", "player_id"], "full")
 
 
-def touched_matches(spark: SparkSession, batch: DataFrame, events_table: str) -> list[int]:
-    """Matches whose events a batch changes: its own, and those of stored versions of its ids.
+def touched_matches(spark: SparkSession, batch: DataFrame, events_table: str) -> DataFrame:
+    """``match_id`` of the matches whose events a batch changes: its own, and those of stored versions of its ids.
 
     Only the hash buckets of the batch's ids are read from the event table.
     """
@@ -53,31 +53,38 @@ def touched_matches(spark: SparkSession, batch: DataFrame, events_table: str) ->
         buckets = [r[0] for r in ids.select(bucket_of(["id"], DEFAULT_BUCKETS)).distinct().collect()]
         stored = spark.read.parquet(events_table).where(F.col(BUCKET).isin(buckets))
         own = own.unionByName(stored.join(ids, "id", "left_semi").select("match_id"))
-    return [r[0] for r in own.distinct().collect()]
+    return own.distinct()
 
 
 def contribution_handler(
     spark: SparkSession, events_table: str, contributions_table: str, listings: DataFrame
 ) -> Callable[[DataFrame, int], None]:
-    """Batch handler for steps (1)-(3); ``listings`` holds the matches in scope (``match_id``)."""
-    scope = F.broadcast(listings.select("match_id").distinct())
+    """Batch handler for steps (1)-(3); ``listings`` holds the matches in scope (``match_id``).
+
+    The touched matches are stored before the event table changes, so a batch
+    replayed after a stop still knows the match that an event has left.
+    """
+    scope = listings.select("match_id").distinct()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stage = stage_name(batch, batch_id)
+        touched_path = f"{contributions_table.rstrip('/')}_touched/{stage}"
+        made_touched = not path_exists(spark, touched_path + "/_SUCCESS")
         batch = batch.persist()
         try:
-            matches = touched_matches(spark, batch, events_table)
+            if made_touched:
+                touched_matches(spark, batch, events_table).write.mode("overwrite").parquet(touched_path)
             merge_events(batch, events_table, stage_name=f"events-{stage}")
         finally:
             batch.unpersist()
-        if not matches:
-            return
-        events = read_merged(spark, events_table).where(F.col("match_id").isin(matches))
+        touched = spark.read.schema("match_id bigint").parquet(touched_path)
+        events = read_merged(spark, events_table).join(touched, "match_id", "left_semi")
         flat = flatten_events(events).join(scope, "match_id")
-        touched = spark.createDataFrame([(m,) for m in matches], "match_id bigint")
         replace_groups(
             match_contributions(flat), touched, contributions_table, ["match_id"], stage_name=f"contributions-{stage}"
         )
+        if made_touched:
+            remove_path(spark, touched_path)
 
     return handle
 
