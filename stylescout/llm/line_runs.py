@@ -3,31 +3,41 @@
 Runs of ``run`` lines are the unit: any longer repeat is made of them.  Of every
 such window the line with the least hash is its fingerprint, so equal windows
 choose the same line, and a repeat of ``run`` lines always shares a fingerprint
-with its first place.  A line of ``LONG_LINE`` words is a passage by itself and
-makes a window of its own, since it may repeat between other lines.  Only fingerprints that occur again are looked at further:
-they are extended both ways to the windows around them, and windows that have
-an earlier equal are deleted.
+with its first place.  A line of ``RUN_WORDS`` words is a run by itself and makes
+a window of its own, since headers, footers and licence lines repeat between
+other lines.  Shorter ones, such as a bracket or a "Yes.", are deleted only in
+company.  Only fingerprints that occur again are looked at further: they are
+extended both ways to the windows around them, and windows that have an earlier
+equal are deleted.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .text import WORD, free_name, let, text_or_empty
+from .text import WHITE_SPACE, WORD, free_name, let, text_or_empty
 
 # The shortest run that is deleted, in lines; a line of so many words is one by itself.
 RUN = 2
-LONG_LINE = 50
+RUN_WORDS = 3
 
 
 def _lines(text: Column) -> Column:
     return F.split(text_or_empty(text), "\n")
 
 
-def _windows(hashes: Column, long_lines: Column, run: int) -> Column:
-    """For each window of ``run`` lines, and each long line: its place and size, its least line hash and its own hash."""
+def _is_run(line: Column) -> Column:
+    """Whether a line has ``RUN_WORDS`` words; no more of it is read than those."""
+    return line.rlike(f"^(?:{WHITE_SPACE})?+(?:{WORD}+{WHITE_SPACE}+){{{RUN_WORDS - 1}}}{WORD}")
+
+
+def _windows(hashes: Column, alone: Column, run: int) -> Column:
+    """For each window of ``run`` lines, and each line that is a run ``alone``: its place and size, its least line hash and its own hash."""
     starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - (run - 1), F.lit(0)))
     blank = F.xxhash64(F.lit(""))
     least = lambda values: F.array_min(F.array(*(F.nullif(v, blank) for v in values)))
@@ -41,10 +51,12 @@ def _windows(hashes: Column, long_lines: Column, run: int) -> Column:
             i, run, least([F.get(hashes, i + k) for k in range(run)]), F.xxhash64(*(F.get(hashes, i + k) for k in range(run)))
         ),
     )
-    # Hashed once more, a long line's fingerprint is not that of the windows around it.
-    alone = F.transform(long_lines, lambda i: let(F.xxhash64(F.get(hashes, i)), lambda h: window(i, 1, h, h)))
+    # Hashed once more, a single line's fingerprint is not that of the windows around it.
+    single = F.transform(hashes, lambda line, i: F.when(F.get(alone, i), let(F.xxhash64(line), lambda h: window(i, 1, h, h))))
+    # Where each line is a run by itself, the window would find nothing more.
+    covered = lambda i: reduce(and_, (F.get(alone, i + k) for k in range(run)))
     # Empty lines alone are layout, not a repeated passage.
-    return F.concat(F.filter(windows, lambda w: w["fingerprint"].isNotNull()), alone)
+    return F.concat(F.filter(windows, lambda w: w["fingerprint"].isNotNull() & ~covered(w["line"])), F.array_compact(single))
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run: int = RUN) -> DataFrame:
@@ -54,17 +66,14 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
 
     def read(lines: Column) -> Column:
-        # So many words have at least so many characters, and a space between each two.
-        is_long = lambda line: (F.length(line) >= 2 * LONG_LINE - 1) & (F.regexp_count(line, F.lit(WORD)) >= LONG_LINE)
-        long_lines = F.transform(lines, lambda line, i: F.when(is_long(line), i))
-        return F.struct(F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"), F.array_compact(long_lines).alias("long"))
+        return F.struct(F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"), F.transform(lines, _is_run).alias("alone"))
 
     document = docs.select(
         docs[id_col].alias("id"),
         F.xxhash64(text_or_empty(docs[text_col])).alias("text_hash"),
         let(_lines(docs[text_col]), read).alias("lines"),
     )
-    windows = F.explode(_windows(F.col("lines.hashes"), F.col("lines.long"), run)).alias("w")
+    windows = F.explode(_windows(F.col("lines.hashes"), F.col("lines.alone"), run)).alias("w")
     windows = materialize(document.select("id", "text_hash", windows).select("id", "text_hash", "w.*"), "line-windows")
     place = F.struct("id", "line", "text_hash")
     again = (
@@ -86,7 +95,7 @@ def delete_repeated_runs(
     """All rows and columns of ``docs``, with repeated runs of lines deleted from the texts, and ``n_removed``.
 
     ``length_col`` names a column that holds the texts' lengths, to be kept right.
-    A run has ``run`` lines or more, or one of ``LONG_LINE`` words or more.  The
+    A run has ``run`` lines or more, or one of ``RUN_WORDS`` words or more.  The
     first place of a run, by id and then by line, keeps it.  A text that was
     all repeated becomes empty; a null text stays null and holds no lines.  Rows
     equal in id and text are one document and change alike.  A null id comes
