@@ -17,6 +17,16 @@ from .text import let, text_or_empty
 
 ROUNDS = 8
 
+# Phone numbers as written within a country.  Bare digits count only after a 0, or they might be any number.
+NATIONAL = (
+    # At least nine digits after a 0 for long distance: 01 23 45 67 89, 0171-1234567, (020) 7946 0958.
+    r"(?=(?:[ ()./-]{0,2}[0-9]){9})(?:\(0[1-9][0-9]{0,3}\) ?|0[1-9][0-9]{0,3}[ ./-]?)[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}",
+    # Three, three and four digits: (555) 123-4567, 1-555-123-4567.
+    r"(?:1[ .-])?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}",
+    # Nine digits that begin with 6 to 9: 612 345 678, 912 34 56 78, 91 234 56 78.
+    r"[6-9][0-9]{2}(?:(?:[ -][0-9]{3}){2}|(?:[ -][0-9]{2}){3})|[89][0-9][ -][0-9]{3}(?:[ -][0-9]{2}){2}",
+)
+
 # Personal data by kind, in the order in which they are tried at a place in the text.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
@@ -25,12 +35,16 @@ PATTERNS = {
     "phone": r"(?<![0-9+])\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])",
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": r"(?<![0-9.-])(?:[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{13,19})(?![0-9-]|\.[0-9])",
+    "national": rf"(?<![A-Za-z0-9_+/-])(?<![0-9][.,])(?:{'|'.join(NATIONAL)})(?![A-Za-z0-9_]|[.,/-][0-9])",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 # In 400 years the Gregorian calendar has 146,097 days, which are 189 times 773.
 FIRST_DAY, DAYS_HIGH, DAYS_LOW = "1800-01-01", 189, 773
 
+# Three in five days come after the 12th of their month; to miss them so often in a row has a chance below 1e-25.
+MOST_STEPS = 64
+
 
 def _draw(key: Column, turn: Column, seen: Column) -> Column:
     """A keyed hash of one half of a value, as hexadecimal digits."""
@@ -120,6 +134,16 @@ def _phone(value: Column, key: Column) -> Column:
     return F.concat(F.left(value, country), permute_characters(F.substring(value, country + 1, F.length(value)), key))
 
 
+def _national(value: Column, key: Column) -> Column:
+    """Another number that begins alike, so that it is still one of its kind."""
+
+    def changed(digits: Column) -> Column:
+        first = F.length(F.regexp_extract(digits, "^(?:0[1-9]|1?[2-9])", 0))
+        return F.concat(F.left(digits, first), permute_characters(F.substring(digits, first + 1, F.length(digits)), key))
+
+    return let(let(F.regexp_replace(value, "[^0-9]", ""), changed), lambda n: _into_format(value, n))
+
+
 def _address(value: Column, key: Column) -> Column:
     """Another network address; numbers over 255 are none and stay."""
 
@@ -132,21 +156,33 @@ def _address(value: Column, key: Column) -> Column:
 
 
 def _date(value: Column, key: Column) -> Column:
-    """Another day of the same 400 years, written alike; what is no date of theirs stays."""
+    """Another day of the same 400 years, written alike; what is no date of theirs stays.
 
-    def moved(form: str) -> Column:
-        def changed(day: Column) -> Column:
-            n = F.datediff(day, F.lit(FIRST_DAY).cast("date"))
-            new = let(
-                permute_pair(F.floor(n / DAYS_LOW), n % DAYS_LOW, DAYS_HIGH, DAYS_LOW, key),
+    With slashes the month comes first, unless only the day can.  Such a date
+    moves on until its new day, too, can be no month: it would otherwise read
+    like the pseudonym of a date with the month first.
+    """
+
+    def moved(form: str, day_first: bool = False) -> Column:
+        number = lambda day: F.datediff(day, F.lit(FIRST_DAY).cast("date"))
+
+        def step(day: Column) -> Column:
+            return let(
+                permute_pair(F.floor(number(day) / DAYS_LOW), number(day) % DAYS_LOW, DAYS_HIGH, DAYS_LOW, key),
                 lambda p: F.date_add(F.lit(FIRST_DAY).cast("date"), (p["a"] * DAYS_LOW + p["b"]).cast("int")),
             )
-            return F.when((n >= 0) & (n < DAYS_HIGH * DAYS_LOW), F.date_format(new, form)).otherwise(value)
+
+        def changed(day: Column) -> Column:
+            new = step(day)
+            if day_first:
+                new = F.aggregate(F.sequence(F.lit(2), F.lit(MOST_STEPS)), new, lambda d, _: F.when(F.dayofmonth(d) > 12, d).otherwise(step(d)))
+            return F.when((number(day) >= 0) & (number(day) < DAYS_HIGH * DAYS_LOW), F.date_format(new, form)).otherwise(value)
 
         return let(F.try_to_timestamp(value, F.lit(form)).cast("date"), changed)
 
     return (
         F.when(value.rlike("^[0-9]{4}-"), moved("yyyy-MM-dd"))
+        .when(value.rlike("^(?:1[3-9]|[23][0-9])/"), moved("dd/MM/yyyy", day_first=True))
         .when(F.contains(value, F.lit("/")), moved("MM/dd/yyyy"))
         .otherwise(moved("dd.MM.yyyy"))
     )
@@ -159,6 +195,7 @@ CHANGES: dict[str, Callable[[Column, Column], Column]] = {
     "phone": _phone,
     "social": permute_characters,
     "card": _card,
+    "national": _national,
 }
 
 
