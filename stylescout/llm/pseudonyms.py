@@ -39,6 +39,9 @@ PATTERNS = {
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
+# Country codes have one to three digits, and none begins with another.
+COUNTRY = "[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}"
+
 # In 400 years the Gregorian calendar has 146,097 days, which are 189 times 773.
 FIRST_DAY, DAYS_HIGH, DAYS_LOW = "1800-01-01", 189, 773
 
@@ -68,7 +71,10 @@ def permute_pair(high: Column, low: Column, n_high: int, n_low: int, key: Column
 
 
 def permute_characters(value: Column, key: Column) -> Column:
-    """Permute the strings of one format: digits, lower- and upper-case letters change among themselves."""
+    """Permute the strings of one format: digits, lower- and upper-case letters change among themselves.
+
+    Strings that differ in case only have pseudonyms that differ in case only.
+    """
 
     def shifted(half: Column, digest: Column) -> Column:
         def character(c: Column, i: Column) -> Column:
@@ -80,7 +86,7 @@ def permute_characters(value: Column, key: Column) -> Column:
         return F.array_join(F.transform(F.filter(F.split(half, ""), lambda c: c != ""), character), "")
 
     def turn(p: Column, i: Column) -> Column:
-        return F.struct(p["b"].alias("a"), shifted(p["a"], _draw(key, i, p["b"])).alias("b"))
+        return F.struct(p["b"].alias("a"), shifted(p["a"], _draw(key, i, F.lower(p["b"]))).alias("b"))
 
     middle = F.floor(F.length(value) / 2).cast("int")
     halves = F.struct(F.left(value, middle).alias("a"), F.substring(value, middle + 1, F.length(value)).alias("b"))
@@ -128,20 +134,17 @@ def _email(value: Column, key: Column) -> Column:
     return F.concat(permute_characters(F.left(value, at), key), F.substring(value, at + 1, F.length(value)))
 
 
-def _phone(value: Column, key: Column) -> Column:
-    """Another number of the same country."""
-    country = F.length(F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[^0-9])|^\+", 0))
-    return F.concat(F.left(value, country), permute_characters(F.substring(value, country + 1, F.length(value)), key))
+def _number_after(start: str) -> Callable[[Column, Column], Column]:
+    """Changes the digits after those that match ``start``; separators stay, and do not count."""
 
+    def change(value: Column, key: Column) -> Column:
+        def changed(digits: Column) -> Column:
+            first = F.length(F.regexp_extract(digits, f"^(?:{start})", 0))
+            return F.concat(F.left(digits, first), permute_characters(F.substring(digits, first + 1, F.length(digits)), key))
 
-def _national(value: Column, key: Column) -> Column:
-    """Another number that begins alike, so that it is still one of its kind."""
-
-    def changed(digits: Column) -> Column:
-        first = F.length(F.regexp_extract(digits, "^(?:0[1-9]|1?[2-9])", 0))
-        return F.concat(F.left(digits, first), permute_characters(F.substring(digits, first + 1, F.length(digits)), key))
+        return let(let(F.regexp_replace(value, "[^0-9]", ""), changed), lambda n: _into_format(value, n))
 
-    return let(let(F.regexp_replace(value, "[^0-9]", ""), changed), lambda n: _into_format(value, n))
+    return change
 
 
 def _address(value: Column, key: Column) -> Column:
@@ -192,10 +195,11 @@ CHANGES: dict[str, Callable[[Column, Column], Column]] = {
     "email": _email,
     "date": _date,
     "address": _address,
-    "phone": _phone,
+    "phone": _number_after(COUNTRY),
     "social": permute_characters,
     "card": _card,
-    "national": _national,
+    # With its first digits, a number stays one of its kind.
+    "national": _number_after("0[1-9]|1?[2-9]"),
 }
 
 
