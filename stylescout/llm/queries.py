@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import credentials, line_runs, mixing, packing, passages, pseudonyms, quality, sharding, simhash
+from . import credentials, divergence, line_runs, mixing, neighbours, packing, passages, pseudonyms, quality, sharding, simhash
 
 SHARDS = 16
 
@@ -80,3 +80,14 @@ def passage_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFr
     """Per document: how many of its words go because an earlier document has the passage, and a digest of the rest."""
     cut = passages.remove_repeated_passages(_documents(spark, data_dir))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector of ``embeddings``, the 20 others nearest to it by inner product."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return neighbours.nearest_neighbours(vectors, vectors["vec_id"] % 20 == 0)
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: how far the other sources are from it in their words, and its own most telling terms."""
+    return divergence.source_divergence(_documents(spark, data_dir))
