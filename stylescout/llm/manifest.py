@@ -144,9 +144,12 @@ WITH RECURSIVE climb AS (
   SELECT tree, spot, step, unhex(sha2(lower(hex(concat(before, digest, after))), 256)), concat(before, after)
   FROM (
     SELECT c.tree, c.spot, s.step, c.digest,
-      substring(s.children, 1, 32 * coalesce(s.place, c.spot div s.below % {FAN})) AS before,
-      substring(s.children, 33 + 32 * coalesce(s.place, c.spot div s.below % {FAN})) AS after
-    FROM climb c JOIN {{steps}} s ON s.tree = c.tree AND s.step = c.step + 1 AND s.block = c.spot div s.share
+      substring(s.children, 1, 32 * coalesce(s.place, c.place)) AS before,
+      substring(s.children, 33 + 32 * coalesce(s.place, c.place)) AS after
+    FROM (
+      SELECT *, spot div CAST(pow({FAN}, step) AS BIGINT) % {FAN} AS place, spot div CAST(pow({FAN}, least(step + 1, {SHARED_STEP})) AS BIGINT) AS block
+      FROM climb
+    ) c JOIN {{steps}} s ON s.tree = c.tree AND s.step = c.step + 1 AND s.block = c.block
   )
 )
 SELECT * FROM climb"""
@@ -184,7 +187,7 @@ def verify(docs: DataFrame, columns: Sequence[str], path: str, id_col: str = "do
     )
     same = leaves["id"].eqNullSafe(now["now_id"]) & (leaves["copy"] == now["now_copy"])
     met = materialize(leaves.join(now, same, "full").select(F.coalesce("id", "now_id").alias("id"), "tree", "spot", F.col("digest").alias("leaf"), "now"), "manifest-rows")
-    steps = spark.read.parquet(f"{path}/steps").withColumns({"below": _power(F.col("step") - 1), "share": _power(F.least("step", F.lit(SHARED_STEP)))})
+    steps = spark.read.parquet(f"{path}/steps")
     climbed = climb(met.filter("tree is not null and now is not null").select("tree", "spot", F.col("now").alias("digest")), steps)
     ways = climbed.groupBy("tree", "spot").agg(
         F.sort_array(F.collect_list(F.struct("step", "beside"))).alias("way"), F.max_by("digest", "step").alias("folded_root")
