@@ -135,7 +135,7 @@ def blobs(spark):
 @pytest.mark.parametrize("one_task", [1, 10, 2048])
 def test_ward_tree_equals_sequential_ward(spark, blobs, one_task):
     points, pts = blobs
-    tree = CL.ward_linkage(CL.initial_clusters(points), one_task=one_task).collect()
+    tree = CL.tree_members(CL.ward_linkage(CL.initial_clusters(points), one_task=one_task), points).collect()
     want = sequential_ward(pts)
     assert len(tree) == len(pts) - 1
     got = {tuple(r["members"]): r["height"] for r in tree}
@@ -146,6 +146,64 @@ def test_ward_tree_equals_sequential_ward(spark, blobs, one_task):
     assert all(a["height"] <= b["height"] for a, b in zip(steps, steps[1:]))
 
 
+def test_ward_looks_for_partners_only_where_they_are_gone(spark, monkeypatch):
+    # Ever wider gaps: one merge a round, and few clusters lose their partner by it.
+    points = np.array([[1.5**i, 0.0] for i in range(18)])
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "player_id long, c array<double>")
+    measured, every_pair = [], []
+    search = CL.nearest_partners
+
+    def counted(seekers, live, m):
+        measured.append(seekers.count() * m)
+        every_pair.append(m * m)
+        return search(seekers, live, m)
+
+    monkeypatch.setattr(CL, "nearest_partners", counted)
+    tree = CL.tree_members(CL.ward_linkage(CL.initial_clusters(df), one_task=1), df).collect()
+    assert {tuple(r["members"]) for r in tree} == {members for members, _ in sequential_ward(points)}
+    assert sum(measured) < 0.4 * sum(every_pair)
+
+
+def test_equal_heights_still_merge(spark):
+    square = spark.createDataFrame([(i, [float(i % 3), float(i // 3)]) for i in range(9)], "player_id long, c array<double>")
+    tree = CL.ward_linkage(CL.initial_clusters(square), one_task=1)
+    assert tree.count() == 8
+    assert tree.agg(F.max("size")).first()[0] == 9
+
+
+def test_order_and_cut_of_a_very_deep_tree(spark):
+    """A chain, in which every merge adds one player on the right: as deep as a tree can be."""
+    n = 2000
+    node = lambda i: f"named_struct('id', 0L, 'round', {i})"
+    chain = spark.range(1, n, numPartitions=4).selectExpr(
+        "cast(id as int) step", f"{node('cast(id as int)')} node", f"{node('cast(id - 1 as int)')} left", "named_struct('id', id, 'round', 0) right",
+        "id + 1 size", "cast(id as double) height", "id left_size", "cast(id - 1 as double) left_height", "0.0D right_height",
+    )
+    leaves = spark.range(n).withColumnRenamed("id", "player_id")
+    assert CL.leaf_order(chain, leaves).filter("position <> player_id + 1").count() == 0
+    labels = {r["player_id"]: r["cluster"] for r in CL.cut_tree(chain, leaves, 4).collect()}
+    assert labels == {i: max(1, i - (n - 5)) for i in range(n)}
+
+
+def test_left_child_comes_first(spark, blobs):
+    points, _ = blobs
+    tree = CL.ward_linkage(CL.initial_clusters(points))
+    nodes = {tuple(r["node"]): r for r in tree.collect()}
+
+    def walk(node):
+        return [node[0]] if node not in nodes else walk(tuple(nodes[node]["left"])) + walk(tuple(nodes[node]["right"]))
+
+    order = CL.leaf_order(tree, points).orderBy("position").collect()
+    assert [r["player_id"] for r in order] == walk(max(nodes, key=lambda n: nodes[n]["size"]))
+    for r in nodes.values():
+        single = (r["left_size"] == 1, r["size"] - r["left_size"] == 1)
+        assert single != (False, True)
+        if single == (True, True):
+            assert r["left"]["id"] < r["right"]["id"]
+        if single == (False, False):
+            assert r["left_height"] <= r["right_height"]
+
+
 def test_cuts_and_leaf_order(spark, blobs):
     points, pts = blobs
     tree = CL.ward_linkage(CL.initial_clusters(points))
@@ -173,15 +231,17 @@ def test_pairwise_distances_equal_numpy(spark, blobs):
         assert r["distance"] == pytest.approx(float(np.linalg.norm(pts[r["player_a"]] - pts[r["player_b"]])))
 
 
-def test_self_pairs_hold_every_ordered_pair_once(spark):
+def test_self_pairs_hold_every_pair_once(spark):
     df = spark.range(50).withColumnRenamed("id", "k")
     pairs = CL.self_pairs(df, "k", tiles=4).select("k_a", "k_b").collect()
-    assert len(pairs) == 50 * 49
-    assert len(set(pairs)) == len(pairs)
+    assert len(pairs) == 50 * 49 // 2
+    assert len({frozenset(p) for p in pairs}) == len(pairs)
 
 
 def test_microcluster_tree_keeps_all_players(spark, blobs):
-    from stylescout.plans.clustering import microcluster_tree
+    from stylescout.plans.clustering import micro_clusters_for, microcluster_tree
+
+    assert micro_clusters_for(24) == 64 < micro_clusters_for(10_000) < micro_clusters_for(1_000_000)
 
     points, _ = blobs
     tree = microcluster_tree(points, micro_clusters=6, seed=1).collect()
