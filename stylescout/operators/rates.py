@@ -54,7 +54,24 @@ def feature_aggregates() -> dict[str, Column]:
     return aggs
 
 
-def player_rates(
+def rate_columns(features: Sequence[str]) -> list[str]:
+    """The event columns that ``features`` are counted from, besides the event's type and player."""
+    named = {col: "pass_height_name" for _, col in V.PASS_HEIGHTS} | {col: "shot_body_part_name" for _, col in V.SHOT_BODY_PARTS}
+    named |= {outcome_column(o): "shot_outcome_name" for o in V.SHOT_OUTCOMES}
+    named |= {"shots": "shot_body_part_name", "goals": "shot_outcome_name", "completed_dribbles": "dribble_outcome_name"}
+    several = {
+        "xa": ["pass_goal_assist", "pass_assisted_shot_id", "shot_xg"],
+        "xg": ["shot_xg"],
+        "npxg": ["shot_xg", "shot_type_name"],
+        "type": ["location_x", "location_y", "pass_length", "pass_end_x", "pass_end_y"],
+    }
+    needed = ["position_name"]
+    for f in features:
+        needed += several["type"] if f.startswith("type_") else several.get(f) or [named.get(f, f)]
+    return list(dict.fromkeys(needed))
+
+
+def player_totals(
     events: DataFrame,
     features: Sequence[str],
     by: Sequence[str] = (),
@@ -63,7 +80,7 @@ def player_rates(
     key: str = "player_id",
     link_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Per-90 rates of ``features`` per player (and ``by`` group), or per value of another ``key``.
+    """The counts and sums behind ``features`` per player (and ``by`` group), or per value of another ``key``.
 
     ``events`` carry ``total_minutes`` (see ``attach_minutes``) and, for the
     ``type_`` features, ``type_class``.  One row per player with at least one
@@ -96,5 +113,10 @@ def player_rates(
             .agg(F.sum("xa").alias("xa"))
         )
         totals = totals.join(xa, keys, "left").withColumn("xa", F.coalesce("xa", F.lit(0.0)))
-    minutes = F.col("total_minutes")
-    return totals.select(*keys, "total_minutes", *[per90(F.col(f), minutes).alias(f) for f in features])
+    return totals.select(*keys, "total_minutes", *features)
+
+
+def player_rates(events: DataFrame, features: Sequence[str], by: Sequence[str] = (), *args, key: str = "player_id", **options) -> DataFrame:
+    """The same as rates per 90 minutes; see ``player_totals`` for the arguments."""
+    totals, minutes = player_totals(events, features, by, *args, key=key, **options), F.col("total_minutes")
+    return totals.select(*by, key, "total_minutes", *[per90(F.col(f), minutes).alias(f) for f in features])

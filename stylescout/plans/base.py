@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..functions import vocabulary as V
 from ..operators import classify, minutes
 from ..operators.profiles import profiles_wide
+from ..operators.rates import rate_columns
 from ..sources.events import competition_events
 from ..sources.tables import read_match_events, read_matches
 from ..session import materialize
@@ -23,18 +24,26 @@ def competition_event_table(
     return competition_events(read_match_events(spark, data_dir), read_matches(spark, data_dir), competition_id)
 
 
+# What playing time is told from.
+MINUTE_COLUMNS = (
+    "id", "competition_id", "season_id", "match_id", "minute", "type_name", "team_id", "player_id", "player_name",
+    "tactics_lineup", "substitution_replacement_id", "substitution_replacement_name",
+)
+
+
 def shared_event_table(
-    spark: SparkSession, data_dir: str, competition_id: int | None = V.DEFAULT_COMPETITION_ID
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = (), competition_id: int | None = V.DEFAULT_COMPETITION_ID
 ) -> DataFrame:
-    """The competition's event table, deduplicated once and stored for queries that read it many times.
+    """The competition's events, deduplicated once and stored for queries that read them many times.
 
     Minutes and profiles read the events in several branches (line-ups,
-    substitutions, match lengths, acting players, the rates), and each branch
-    prunes other columns, so without storing, every branch would scan the
-    delivery and shuffle it by event id again.  A Parquet table in the shared
-    work folder is written once; each branch reads its own columns of it.
+    substitutions, match lengths, acting players, the rates), and without storing,
+    every branch would scan the delivery and shuffle it by event id again.  Only
+    what playing time needs and the given ``columns`` are read, shuffled and
+    written.
     """
-    return materialize(competition_event_table(spark, data_dir, competition_id), "competition-events")
+    events = competition_event_table(spark, data_dir, competition_id)
+    return materialize(events.select(*dict.fromkeys([*MINUTE_COLUMNS, *columns])), "competition-events")
 
 
 def stints_of(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -71,7 +80,7 @@ def profile_table(
     competition_id: int | None = V.DEFAULT_COMPETITION_ID,
 ) -> DataFrame:
     """Wide per-90 profiles of the competition's attackers, one row per player (and ``by`` group)."""
-    return profiles_of(shared_event_table(spark, data_dir, competition_id), by, features, positions)
+    return profiles_of(shared_event_table(spark, data_dir, rate_columns(features), competition_id), by, features, positions)
 
 
 def profiles_of(

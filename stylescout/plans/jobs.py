@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from ..functions import vocabulary as V
 from ..operators import clustering as CL
-from ..operators.components import fit_components
+from ..operators.components import Moments, fit_components, moments, standardize
 from ..operators.profiles import profiles_long
+from ..operators.rates import rate_columns
 from ..session import materialize
 from ..sources.events import competition_events
 from ..sources.ingest import load_events, merge_events, read_merged
 from ..sources.tables import output_root, read_match_events, read_matches, write_table
-from .base import profile_table, profiles_of, shared_event_table, stints_of
+from .base import MINUTE_COLUMNS, profile_table, profiles_of, shared_event_table, stints_of
 from .clustering import partners_of, style_points, request_targets
 from .components import rotated_loading_frame, variance_frame
 from .profiles import PLAYER_PROFILES_SQL
@@ -60,7 +61,8 @@ def refresh_profiles_job(
     first = F.col("ingested_at") < F.to_timestamp(F.lit(loaded_until))
 
     def renewed(name: str, suffix: str) -> DataFrame:
-        events = materialize(competition_events(read_merged(spark, saved), matches), "competition-events")
+        events = competition_events(read_merged(spark, saved), matches).select(*dict.fromkeys([*MINUTE_COLUMNS, *rate_columns(V.PROFILE_FEATURES)]))
+        events = materialize(events, "competition-events")
         profiles = write_table(profiles_long(profiles_of(events)), f"{base}/{name}")
         return profiles.select(
             "player_id", "feature", F.col("total_minutes").alias(f"minutes_{suffix}"), F.col("value").alias(f"value_{suffix}")
@@ -97,6 +99,47 @@ def style_shortlist_job(
     return write_table(partners, f"{base}/style_partners")
 
 
+def place_new_season_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_season: int = 90, new_season: int = 106, k: int = 3
+) -> DataFrame:
+    """Save the style groups of one season as a model, and place the attackers of the next one into them.
+
+    The model is the features' means and deviations and the groups' centres; who was
+    in which group is written beside it.  Returns each new player's nearest group
+    and distance, and the group they were in before.
+    """
+    base = job_dir(spark, "season_model", out_dir)
+    wide = materialize(profile_table(spark, data_dir, ["season_id"], V.CLUSTERING_FEATURES), "season-profiles")
+    before = wide.where(F.col("season_id") == model_season)
+    spread = moments(before, V.CLUSTERING_FEATURES)
+    rows = [(f, spread.mean[f], spread.sd[f]) for f in V.CLUSTERING_FEATURES]
+    write_table(spark.createDataFrame(rows, "feature string, mean double, deviation double"), f"{base}/features")
+    points = materialize(style_points(before), "style-points")
+    groups = write_table(CL.cut_tree(CL.ward_linkage(CL.initial_clusters(points)), points, k), f"{base}/groups")
+    centres = points.join(groups, "player_id").select("cluster", F.posexplode("c")).groupBy("cluster", "pos").agg(F.avg("col").alias("centre"))
+    write_table(
+        centres.groupBy("cluster").agg(F.transform(F.array_sort(F.collect_list(F.struct("pos", "centre"))), lambda p: p["centre"]).alias("centre")),
+        f"{base}/centres",
+    )
+    placed = place_players(wide.where(F.col("season_id") == new_season), base)
+    return placed.join(groups.select("player_id", F.col("cluster").alias("previous_cluster")), "player_id", "left")
+
+
+def place_players(wide: DataFrame, model: str) -> DataFrame:
+    """``player_id``, ``cluster`` and ``distance``: the nearest group of the model saved at ``model``, the lower number among equals."""
+    spark = wide.sparkSession
+    # A few numbers per feature and group.
+    saved = {r["feature"]: r for r in spark.read.parquet(f"{model}/features").collect()}
+    centres = spark.read.parquet(f"{model}/centres").orderBy("cluster").collect()
+    if not centres:
+        return spark.createDataFrame([], "player_id bigint, cluster int, distance double")
+    scale = Moments(0, {f: r["mean"] for f, r in saved.items()}, {f: r["deviation"] for f, r in saved.items()}, {})
+    z, _ = standardize(wide, "player_id", V.CLUSTERING_FEATURES, scale)
+    groups = F.array(*(F.struct(F.sqrt(CL.squared_distance(F.col("c"), F.lit(r["centre"]))).alias("distance"), F.lit(r["cluster"]).alias("cluster")) for r in centres))
+    nearest = CL.points_frame(z, "player_id", V.CLUSTERING_FEATURES).select("player_id", F.array_min(groups).alias("nearest"))
+    return nearest.select("player_id", "nearest.cluster", "nearest.distance")
+
+
 def written_tables(spark: SparkSession, job: str, out_dir: str | None = None) -> dict[str, DataFrame]:
     """The tables a job wrote, by name, read back (for inspection and tests)."""
     base = job_dir(spark, job, out_dir)
@@ -107,7 +150,6 @@ def written_tables(spark: SparkSession, job: str, out_dir: str | None = None) ->
     return {n: spark.read.parquet(f"{base}/{n}") for n in sorted(names)}
 
 
-
 def _profiles_before_sql(day: str) -> str:
     """The profile SQL over the events delivered before a day."""
     delivered = f"WITH match_events AS (SELECT * FROM main.match_events WHERE ingested_at < TIMESTAMP '{day}'), listing AS"

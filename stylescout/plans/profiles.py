@@ -2,41 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import vocabulary as V
 from ..operators import classify as C
 from ..operators.assists import link_assists as link_assist_values
-from ..operators.profiles import match_requests, profiles_long, select_features as select_feature_set
-from ..operators.rates import outcome_column, player_rates
+from ..operators.profiles import match_requests, profiles_long, select_features as select_feature_set, to_long
+from ..operators.rates import outcome_column, player_rates, rate_columns
+from ..session import materialize
 from ..sources.tables import read_scouting_targets
 from .base import acting_names, classified, competition_event_table, shared_event_table, profile_table, with_minutes
 from .minutes import STINTS_SQL
 
 
-def _events_with_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    ewm, _ = with_minutes(shared_event_table(spark, data_dir))
+def _events_with_minutes(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
+    """Events of players with minutes, with what the ``features`` are counted from."""
+    ewm, _ = with_minutes(shared_event_table(spark, data_dir, rate_columns(features)))
     return ewm
 
 
+def _lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_minutes(shared_event_table(spark, data_dir, ["pass_length"]))[0]
+
+
 def long_pass_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 0.95 quantile of pass length over events of players with minutes."""
-    return C.long_pass_threshold(_events_with_minutes(spark, data_dir))
+    return C.long_pass_threshold(_lengths(spark, data_dir))
 
 
 def approx_long_pass_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same threshold from a mergeable sketch, rank error at most 1 in 10,000."""
-    return C.long_pass_threshold(_events_with_minutes(spark, data_dir), exact=False)
+    return C.long_pass_threshold(_lengths(spark, data_dir), exact=False)
 
 
 def classified_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event of a player with minutes, with its relabelled type."""
-    return classified(_events_with_minutes(spark, data_dir)).select("id", F.col("type_class").alias("type_name"))
+    return classified(_events_with_minutes(spark, data_dir, ["type_pass"])).select("id", F.col("type_class").alias("type_name"))
 
 
 def _classified_of_type(spark: SparkSession, data_dir: str, type_name: str) -> DataFrame:
-    ewm = _events_with_minutes(spark, data_dir)
+    ewm = _events_with_minutes(spark, data_dir, ["type_pass"])
     if type_name == "Pass":
         ewm = classified(ewm)
         label = F.col("type_class")
@@ -61,11 +69,11 @@ def classify_pressures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_assists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event of a player with minutes with the xG its goal assist led to."""
-    return link_assist_values(_events_with_minutes(spark, data_dir)).select("id", "shot_id", "xa")
+    return link_assist_values(_events_with_minutes(spark, data_dir, ["xa"])).select("id", "shot_id", "xa")
 
 
 def _rates(spark: SparkSession, data_dir: str, features, needs_types: bool = False) -> DataFrame:
-    ewm = _events_with_minutes(spark, data_dir)
+    ewm = _events_with_minutes(spark, data_dir, features)
     if needs_types:
         ewm = classified(ewm)
     return player_rates(ewm, list(features)).select("player_id", *features)
@@ -121,7 +129,7 @@ def xa_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attacker_npxg_leaders(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` attackers by non-penalty xG per 90, ties by player id."""
-    events = shared_event_table(spark, data_dir)
+    events = shared_event_table(spark, data_dir, rate_columns(["npxg"]))
     ewm, totals = with_minutes(events)
     rates = player_rates(ewm, ["npxg"]).join(totals.select("player_id", "player_name"), "player_id", "left")
     # A top-k report: the window keeps ``top`` rows per partition before its single-partition sort.
@@ -140,6 +148,18 @@ def player_profiles_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles_long(profile_table(spark, data_dir, by=["season_id"]), by=["season_id"])
 
 
+def feature_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of seasons and feature: how far the values of players with a profile in both go together."""
+    wide = profile_table(spark, data_dir, by=["season_id"])
+    values = materialize(to_long(wide, V.PROFILE_FEATURES, ["season_id", "player_id"]), "season-profiles")
+    later = values.toDF("season_b", "player_id", "feature", "b")
+    both = values.toDF("season_a", "player_id", "feature", "a").join(later, ["player_id", "feature"]).where("season_a < season_b")
+    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    return both.groupBy("season_a", "season_b", "feature").agg(
+        F.count("*").alias("n_players"), F.when(varies, F.corr("a", "b")).alias("correlation")
+    )
+
+
 def select_features(spark: SparkSession, data_dir: str, feature_set: str = "pca") -> DataFrame:
     return select_feature_set(profile_table(spark, data_dir), feature_set)
 

@@ -39,14 +39,16 @@ def stream_ingest_match_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = job_table_path(spark, "stream_minutes", data_dir)
+    base = job_table_path(spark, "stream_contributions", data_dir)
     listings = competition_listings(read_matches(spark, data_dir), V.DEFAULT_COMPETITION_ID)
     handler = SM.contribution_handler(spark, f"{base}/events", f"{base}/contributions", listings)
     stream = event_stream(spark, stream_source(spark, data_dir, "match_events"))
     run_batches(stream, handler, f"{base}/checkpoint").awaitTermination()
     if not path_exists(spark, f"{base}/contributions/_SUCCESS"):
         return spark.createDataFrame(
-            [], "match_id bigint, player_id bigint, minutes_played int, n_attacking bigint, xg double, npxg double"
+            [],
+            "match_id bigint, player_id bigint, minutes_played int, n_attacking bigint, xg double, npxg double, "
+            "assists array<struct<shooter_id: bigint, xa: double>>",
         )
     return SM.read_contributions(spark, f"{base}/contributions")
 
@@ -61,6 +63,11 @@ def stream_player_xg(spark: SparkSession, data_dir: str) -> DataFrame:
     return SM.xg_from(_contributions(spark, data_dir))
 
 
+def stream_player_xa(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected assists per 90 of competition-37 attackers, whichever of an assist and its shot arrives first."""
+    return SM.xa_from(_contributions(spark, data_dir))
+
+
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed match: delivered rows, rows later than an hour after the action, and the largest delay."""
     base = job_table_path(spark, "late_report", data_dir)
@@ -75,6 +82,7 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL of the streaming queries' final results.
 STREAM_MINUTES_PLAYED_SQL = STINTS_SQL + "\nSELECT player_id, total_minutes FROM totals"
 STREAM_PLAYER_XG_SQL = rate_sql(["xg", "npxg"])
+STREAM_PLAYER_XA_SQL = rate_sql(["xa"])
 LATE_EVENT_REPORT_SQL = """
 WITH listing AS (
   SELECT * EXCLUDE (rn) FROM (

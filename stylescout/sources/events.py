@@ -46,6 +46,7 @@ def flatten_events(events: DataFrame) -> DataFrame:
         F.col("match_id"),
         F.col("index"),
         F.col("period"),
+        F.col("possession"),
         F.col("minute"),
         F.col("second"),
         F.col("type.name").alias("type_name"),
@@ -56,6 +57,11 @@ def flatten_events(events: DataFrame) -> DataFrame:
         F.col("position.name").alias("position_name"),
         coord("location", 0).alias("location_x"),
         coord("location", 1).alias("location_y"),
+        F.col("location"),
+        F.col("pass.end_location").alias("pass_end_location"),
+        F.col("carry.end_location").alias("carry_end_location"),
+        F.col("pass.outcome.name").alias("pass_outcome_name"),
+        F.col("pass.recipient.id").alias("pass_recipient_id"),
         F.col("pass.length").alias("pass_length"),
         coord("pass.end_location", 0).alias("pass_end_x"),
         coord("pass.end_location", 1).alias("pass_end_y"),

@@ -27,7 +27,7 @@ from .events import stage_name
 
 
 def match_contributions(flat: DataFrame) -> DataFrame:
-    """Per match and player: stint minutes (null without a stint) and attacking-event counts and xG sums."""
+    """Per match and player: stint minutes (null without a stint), attacking-event counts, xG sums and the shots assisted."""
     stints = player_stints(flat).select("match_id", "player_id", "minutes_played")
     attacking = (
         attacking_events(flat)
@@ -39,7 +39,17 @@ def match_contributions(flat: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("shot_type_name") != "Penalty", F.col("shot_xg"))).alias("npxg"),
         )
     )
-    return stints.join(attacking, ["match_id", "player_id"], "full")
+    shots = flat.where(F.col("shot_xg").isNotNull()).select(F.col("id").alias("shot_id"), F.col("player_id").alias("shooter_id"), "shot_xg")
+    # An assist is linked again whenever its match changes, so it may arrive before its shot.
+    assists = (
+        attacking_events(flat)
+        .where(F.col("player_id").isNotNull() & F.col("pass_goal_assist").isNotNull())
+        .select("match_id", "player_id", F.col("pass_assisted_shot_id").alias("shot_id"))
+        .join(shots, "shot_id")
+        .groupBy("match_id", "player_id")
+        .agg(F.collect_list(F.struct("shooter_id", F.col("shot_xg").alias("xa"))).alias("assists"))
+    )
+    return stints.join(attacking, ["match_id", "player_id"], "full").join(assists, ["match_id", "player_id"], "left")
 
 
 def touched_matches(spark: SparkSession, batch: DataFrame, events_table: str) -> DataFrame:
@@ -112,5 +122,17 @@ def xg_from(contributions: DataFrame) -> DataFrame:
     return kept.select("player_id", per90(F.col("xg"), minutes).alias("xg"), per90(F.col("npxg"), minutes).alias("npxg"))
 
 
+def xa_from(contributions: DataFrame) -> DataFrame:
+    """``(player_id, xa)`` per 90 of the same players; shots count if their player has a stint, too."""
+    played = contributions.where(F.col("minutes_played").isNotNull()).select(F.col("player_id").alias("shooter_id")).distinct()
+    assisted = contributions.select("player_id", F.inline("assists")).join(played, "shooter_id", "left_semi")
+    per_player = contributions.groupBy("player_id").agg(
+        F.sum("minutes_played").alias("total_minutes"), F.sum("n_attacking").alias("n_attacking")
+    )
+    kept = per_player.where("total_minutes is not null and n_attacking > 0")
+    sums = assisted.groupBy("player_id").agg(F.sum("xa").alias("xa"))
+    return kept.join(sums, "player_id", "left").select("player_id", per90(F.coalesce("xa", F.lit(0.0)), F.col("total_minutes")).alias("xa"))
+
+
 def read_contributions(spark: SparkSession, path: str) -> DataFrame:
     return read_group_table(spark, path)

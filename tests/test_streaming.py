@@ -82,6 +82,7 @@ def test_minutes_and_xg_follow_late_and_revised_rows(spark, odd_dir, landing, ou
     contrib = SM.read_contributions(spark, contributions)
     assert_matches_sql(SM.minutes_from(contrib), con, stream_plans.STREAM_MINUTES_PLAYED_SQL)
     assert_matches_sql(SM.xg_from(contrib), con, stream_plans.STREAM_PLAYER_XG_SQL)
+    assert_matches_sql(SM.xa_from(contrib), con, stream_plans.STREAM_PLAYER_XA_SQL)
 
 
 def test_late_report_over_several_batches(spark, odd_dir, landing, out_dir):
