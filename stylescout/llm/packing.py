@@ -24,8 +24,8 @@ SENTENCE_CUT, OTHER_CUT = 8, 256
 # Sequences are chosen for about this many tokens at a time; memory does not grow with a partition.
 STRETCH = 1 << 20
 
-# Marks that make up one run of tokens where they follow a word.
-MARKS = ".,;:!?*#$%&|"
+# Marks that are tokens apart from the word before them.
+MARKS = b".,;:!?*#$%&|"
 
 # Known words per Python worker; beyond it the memory starts anew.
 KNOWN_WORDS = 1_200_000
@@ -36,7 +36,7 @@ class WordTokens:
 
     Words repeat far more often than texts, so each is tokenized once.  New words
     go to the tokenizer many at a time, as one text, and come apart at the tokens
-    that end a word; the marks after a word count as another one.
+    that end a word.  A word with marks behind it is put together from both.
     """
 
     def __init__(self, path: str):
@@ -45,39 +45,51 @@ class WordTokens:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.ends_sentence = np.zeros(len(self.ends_word), dtype=bool)
-        self.ends_sentence[np.frombuffer(b"".join(self._ids([*".!?"], 0)), dtype="<u4")] = True
+        self.ends_sentence[np.frombuffer(b"".join(self._ids([*".!?"], False)), dtype="<u4")] = True
         self.known: dict[bytes, bytes] = {}
 
-    def _ids(self, words: list[str], tokens_end: int) -> list[bytes]:
-        """The ids of each word, where each has as many tokens that end a word as given; 0 if that is not known."""
-        size = 128 if tokens_end else 1
+    def _ids(self, words: list[str], one_end: bool) -> list[bytes]:
+        """The ids of each word; ``one_end`` tells that only its last token ends a word."""
+        size = 128 if one_end else 1
         groups = [words[i : i + size] for i in range(0, len(words), size)]
         found: list[bytes] = []
         for group, e in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
             ids = np.array(e.ids, dtype="<u4")
             cuts = [4 * len(ids)]
-            if tokens_end:
-                cuts = (4 * np.flatnonzero(self.ends_word[ids])[tokens_end - 1 :: tokens_end] + 4).tolist()
+            if one_end:
+                cuts = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
             if len(cuts) == len(group) and cuts[-1] == 4 * len(ids):
                 raw = ids.tobytes()
                 found += [raw[a:b] for a, b in zip([0, *cuts], cuts)]
             else:  # normalizing broke up a letter
-                found += self._ids(group, 0)
+                found += self._ids(group, False)
         return found
 
     def learn(self, words: set[bytes]) -> None:
         """Tokenize those of ``words`` that are new."""
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = b" ".join(words.difference(self.known)).decode().split(" ")
-        if new == [""]:
+        known, whole, marked = self.known, set(), []
+        for word in words.difference(known):
+            bare = word.rstrip(MARKS)
+            # Behind any other sign, marks would be one run with it.
+            if len(bare) < len(word) and (bare[-1:].isalnum() or bare[-1:] > b"\x7f" and bare.decode()[-1].isalpha()):
+                marks = word[len(bare) :]
+                marked.append((word, bare, marks))
+                whole.add(bare)
+                whole.add(marks)
+            else:
+                whole.add(word)
+        self._tokenize(whole.difference(known))
+        known.update([(word, known[bare] + known[marks]) for word, bare, marks in marked])
+
+    def _tokenize(self, new: set[bytes]) -> None:
+        if not new:
             return
-        letters = [w for w in new if w.isalpha()]
-        rest = [w for w in new if not w.isalpha()]
-        marked = [w for w in rest if w.rstrip(MARKS).isalpha()]
-        others = [w for w in rest if not w.rstrip(MARKS).isalpha()]
-        for tokens_end, some in enumerate((others, letters, marked)):
-            self.known.update(zip(" ".join(some).encode().split(b" "), self._ids(some, tokens_end)))
+        every = b" ".join(new).decode().split(" ")
+        for one_end in (True, False):
+            some = [w for w in every if w.isalpha() == one_end]
+            self.known.update(zip(" ".join(some).encode().split(b" "), self._ids(some, one_end)))
 
     def encode(self, words: list[bytes]) -> bytes:
         """The ids of a document and its end mark."""
