@@ -68,7 +68,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     are always reported.  The others join by interval: a candidate that overlaps
     no certain secret is reported if parts of the other roles lie within
     ``reach`` of it, a name or key if its counterpart does, the address of a
-    service only if both do.
+    service only if both do.  An opaque key within an address is part of that.
 
     Rows equal in id and text are one document.  A null text counts as empty, and
     a document without secrets has no spans.
@@ -94,15 +94,18 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     certain = F.col("kind") < len(CERTAIN)
     around = Window.partitionBy(*document).orderBy("start")
     near, earlier = around.rangeBetween(-reach, reach), around.rangeBetween(Window.unboundedPreceding, 0)
-    following = around.rangeBetween(0, 40)
+    following = around.rangeBetween(0, Window.unboundedFollowing)
+    # A long name in an address is no key.
+    in_address = (F.col("kind") == KINDS.index("opaque")) & (F.max(F.when(F.col("kind") == KINDS.index("endpoint"), F.col("end"))).over(earlier) > F.col("start"))
+    spans = spans.withColumn("kind", F.when(~F.coalesce(in_address, F.lit(False)), F.col("kind")))
 
     def present(role: str) -> Column:
         kinds = [i for i, k in enumerate(KINDS) if ROLES[k] == role]
         return F.coalesce(F.max(F.col("kind").isin(kinds)).over(near), F.lit(False))
 
-    last_start = F.max(F.when(certain, F.col("start"))).over(following)
+    next_start = F.min(F.when(certain, F.col("start"))).over(following)
     overlaps = F.coalesce(F.max(F.when(certain, F.col("end"))).over(earlier) > F.col("start"), F.lit(False)) | F.coalesce(
-        last_start < F.col("end"), F.lit(False)
+        next_start < F.col("end"), F.lit(False)
     )
     role = F.element_at(F.array(*(F.lit(ROLES[k]) for k in KINDS)), F.col("kind") + 1)
     linked = (

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint
-from .text import WHITE_SPACE, free_name, text_or_empty, word_count
+from .text import free_name, text_or_empty, word_count
 from .totals import running_total, unit_hash
 
 # Weights of the sources in order of their names, and how each changes from the start of training (0) to its
@@ -74,11 +74,11 @@ def curriculum(
     """One row per document: its source's target, the words the mix takes of it and its training positions.
 
     The documents of a source follow each other in a seeded order, again and
-    again, until the source's target is met to the word; the one where that
-    happens is cut.  Where a copy begins in this stream of words is its share of
-    the source's demand, and the time at which the integral of the source's
-    weight schedule has reached that share is its position in training, from 0 to
-    1.  Rows are sorted by first position; those that the mix leaves out have
+    again, until the source's target is met; the one where that happens is taken
+    whole or not at all, whichever ends nearer.  Where a copy begins in this stream
+    of words is its share of the source's demand, and the time at which the integral
+    of the source's weight schedule has reached that share is its position in
+    training, from 0 to 1.  Rows are sorted by first position; those that the mix leaves out have
     none and come last.
 
     Rows equal in id, source and text count once.  A null source is a source of
@@ -103,11 +103,10 @@ def curriculum(
     placed = running_total(rows, F.col("size"), "shuffled", ["id", "text_hash"], "begin", group="source_key").join(
         targets.drop("source"), "source_key"
     )
-    demand = F.round("target").cast("long")
 
     def copy(k: int) -> Column:
         begin = F.col("begin") + k * F.col("source_size")
-        taken = F.greatest(F.least(F.col("size"), demand - begin), F.lit(0)).cast("long")
+        taken = F.when(begin + F.col("size") / 2 <= F.col("target"), F.col("size")).otherwise(0).cast("long")
         share = begin / F.greatest(F.col("target"), F.lit(1.0))
         time = F.coalesce(*(F.when(F.col("class") == i, _time_of(share, s)) for i, s in enumerate(schedules)))
         return F.struct(time.alias("position"), taken.alias("words"))
@@ -122,26 +121,18 @@ def curriculum(
     )
 
 
-def first_words(text: Column, n: Column) -> Column:
-    """The text up to the end of its ``n``-th word, ``n`` being at least 1."""
-    trimmed = F.regexp_replace(text, f"^{WHITE_SPACE}", "")
-    rest = F.element_at(F.split(trimmed, WHITE_SPACE, n + 1), -1)
-    return F.regexp_replace(F.left(trimmed, F.length(trimmed) - F.length(rest)), f"{WHITE_SPACE}$", "")
-
-
 def mix(
-    docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", length_col: str | None = None, **options
+    docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", **options
 ) -> DataFrame:
     """The training stream itself: the rows of ``docs`` in order of position, as often as the mix takes them.
 
-    A document taken several times is a row each time, and one taken in part has
-    its first words only.  All columns of ``docs`` are kept; ``length_col`` names one
-    that holds the texts' lengths, to be kept right.  Options are those of
-    ``curriculum``.
+    A document taken several times is a row each time.  All columns of ``docs`` are
+    kept.  Written as files, the stream keeps its order from file to file.  Options
+    are those of ``curriculum``.
     """
     plan = curriculum(docs, id_col, source_col, text_col, **options)
     schedule = plan.select(
-        plan[id_col].alias("_id"), plan["source"].alias("_source"), plan["text_hash"].alias("_hash"), plan["size"].alias("_size"), F.explode("copies").alias("_copy")
+        plan[id_col].alias("_id"), plan["source"].alias("_source"), plan["text_hash"].alias("_hash"), F.explode("copies").alias("_copy")
     )
     match = (
         docs[id_col].eqNullSafe(schedule["_id"])
@@ -149,14 +140,6 @@ def mix(
         & (F.xxhash64(text_or_empty(docs[text_col])) == schedule["_hash"])
     )
     joined = docs.join(schedule, match)
-    whole = schedule["_copy"]["words"] == schedule["_size"]
-    part = first_words(docs[text_col], schedule["_copy"]["words"].cast("int"))
     position = free_name(docs.columns, "position")
-    stream = joined.select(
-        *(docs[c] for c in docs.columns if c != text_col),
-        F.when(whole, docs[text_col]).otherwise(part).alias(text_col),
-        schedule["_copy"]["position"].alias(position),
-    )
-    if length_col:
-        stream = stream.withColumn(length_col, F.length(text_col).cast(docs.schema[length_col].dataType))
+    stream = joined.select(*(docs[c] for c in docs.columns), schedule["_copy"]["position"].alias(position))
     return stream.orderBy(position).select(*docs.columns)
