@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stylescout.llm import line_runs, mixing, packing, quality, simhash
 from stylescout.session import materialize
@@ -33,11 +34,16 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The training stream: documents in order, each as often as its source's target asks for."""
-    return mixing.mix(docs, length_col="n_chars")
+    return mixing.mix(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of documents that make up the training sequences."""
+    """The pieces of documents that make up the training sequences, numbered in the order in which ``docs`` are stored.
+
+    Spark reads files in order of their size; their names and rows tell the order in which they were written.
+    """
+    file = F.col("_metadata.file_name")
+    docs = docs.orderBy(F.length(file), file, "_metadata.row_index")
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

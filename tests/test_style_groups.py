@@ -54,8 +54,8 @@ def seasons(spark, data_dir, features):
 
 @pytest.fixture(scope="module")
 def seasons_dir():
-    """A folder whose matches fall into two seasons."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    """A folder with two seasons of one competition."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
 def test_feature_stability(spark, seasons_dir):
