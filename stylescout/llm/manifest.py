@@ -134,12 +134,12 @@ def write_manifest(docs: DataFrame, columns: Sequence[str], path: str, id_col: s
     steps = _steps(nodes, above, tops, levels)
     if steps is None:
         steps = spark.createDataFrame([], "tree long, step int, block long, children binary, place int")
-    steps.write.parquet(f"{path}/steps")
+    steps.withColumn("shared", F.col("step") > SHARED_STEP).write.partitionBy("shared").parquet(f"{path}/steps")
 
 
 CLIMB_SQL = f"""
 WITH RECURSIVE climb AS (
-  SELECT tree, spot, 0 AS step, digest, CAST('' AS BINARY) AS beside FROM {{starts}}
+  SELECT tree, spot, step, digest, CAST('' AS BINARY) AS beside FROM {{starts}}
   UNION ALL
   SELECT tree, spot, step, unhex(sha2(lower(hex(concat(before, digest, after))), 256)), concat(before, after)
   FROM (
@@ -156,7 +156,7 @@ SELECT * FROM climb"""
 
 
 def climb(starts: DataFrame, steps: DataFrame) -> DataFrame:
-    """A row per step of every row of ``starts`` (``tree``, ``spot``, ``digest``) up to the root: its digest there, and those ``beside`` it before."""
+    """``starts``, and a row for every further step of theirs that ``steps`` has: the digest there, and those ``beside`` it before."""
     spark = starts.sparkSession
     path = fresh_path(spark, "manifest-climb")
     limit = spark.conf.get(ROW_LIMIT)
@@ -187,8 +187,12 @@ def verify(docs: DataFrame, columns: Sequence[str], path: str, id_col: str = "do
     )
     same = leaves["id"].eqNullSafe(now["now_id"]) & (leaves["copy"] == now["now_copy"])
     met = materialize(leaves.join(now, same, "full").select(F.coalesce("id", "now_id").alias("id"), "tree", "spot", F.col("digest").alias("leaf"), "now"), "manifest-rows")
-    steps = spark.read.parquet(f"{path}/steps")
-    climbed = climb(met.filter("tree is not null and now is not null").select("tree", "spot", F.col("now").alias("digest")), steps)
+    steps = spark.read.schema("tree long, step int, block long, children binary, place int, shared boolean").parquet(f"{path}/steps")
+    present = met.filter("tree is not null and now is not null").select("tree", "spot", F.lit(0).alias("step"), F.col("now").alias("digest"))
+    lower = climb(present, steps.filter("not shared"))
+    # Nodes further up are so few that no row has to move for them, unless there are very many.
+    upper = climb(lower.filter(F.col("step") == SHARED_STEP).drop("beside"), steps.filter("shared"))
+    climbed = lower.union(upper.filter(F.col("step") > SHARED_STEP))
     ways = climbed.groupBy("tree", "spot").agg(
         F.sort_array(F.collect_list(F.struct("step", "beside"))).alias("way"), F.max_by("digest", "step").alias("folded_root")
     )
