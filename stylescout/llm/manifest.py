@@ -5,8 +5,8 @@ theirs, until one is left.  All nodes are stored, each with its children and its
 place, so that a row can be checked against the root with nothing but the digests
 beside its way up.
 
-Checking is one recursive query: every row climbs from its leaf to the root, one
-step at a time, folds its digest into those beside it, and notes them down.
+Checking is a recursive query: every row climbs from its leaf to the root, two
+steps at a time, folds its digest into those beside it, and notes them down.
 """
 
 from __future__ import annotations
@@ -17,13 +17,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import fresh_path, materialize
+from .joins import bytes_at_most
 
 # How many consecutive nodes become one.
 FAN = 3
 
 # A node this many steps up or higher is stored once for every run of FAN ** SHARED_STEP leaves below it:
-# so many rows at most ever join one row, even at the root.
-SHARED_STEP = 7
+# so many rows at most ever join one row, even at the root.  An even number, as steps are taken in pairs.
+SHARED_STEP = 6
+
+STEPS = "tree long, step int, block long, children binary, place int"
 
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
@@ -99,6 +102,17 @@ def _steps(nodes: DataFrame | None, above: DataFrame | None, tops: DataFrame, he
     return found[0].union(found[-1]) if len(found) > 1 else found[0] if found else None
 
 
+def _paired(steps: DataFrame) -> DataFrame:
+    """Steps 1, 3, 5, ..., each with the ``next_children`` and ``next_place`` of the step after it; null above the root."""
+    steps = materialize(steps, "manifest-steps")
+    block = F.when(F.col("step") < SHARED_STEP, F.floor(F.col("block") / FAN)).otherwise(F.col("block"))
+    first = steps.filter("step % 2 = 1").withColumn("next_step", F.col("step") + 1).withColumn("next_block", block)
+    after = steps.filter("step % 2 = 0").select(
+        "tree", F.col("step").alias("next_step"), F.col("block").alias("next_block"), F.col("children").alias("next_children"), F.col("place").alias("next_place")
+    )
+    return first.join(after, ["tree", "next_step", "next_block"], "left").drop("next_step", "next_block")
+
+
 def write_manifest(docs: DataFrame, columns: Sequence[str], path: str, id_col: str = "doc_id", source_col: str = "source") -> None:
     """Write the trees over the rows of ``docs`` to ``path``, a new folder.
 
@@ -133,37 +147,51 @@ def write_manifest(docs: DataFrame, columns: Sequence[str], path: str, id_col: s
     root.select("digest").write.parquet(f"{path}/root")
     steps = _steps(nodes, above, tops, levels)
     if steps is None:
-        steps = spark.createDataFrame([], "tree long, step int, block long, children binary, place int")
-    steps.withColumn("shared", F.col("step") > SHARED_STEP).write.partitionBy("shared").parquet(f"{path}/steps")
+        steps = spark.createDataFrame([], STEPS)
+    _paired(steps).withColumn("shared", F.col("step") > SHARED_STEP).write.partitionBy("shared").parquet(f"{path}/steps")
 
 
 CLIMB_SQL = f"""
 WITH RECURSIVE climb AS (
   SELECT tree, spot, step, digest, CAST('' AS BINARY) AS beside FROM {{starts}}
   UNION ALL
-  SELECT tree, spot, step, unhex(sha2(lower(hex(concat(before, digest, after))), 256)), concat(before, after)
+  SELECT tree, spot, step + 2,
+    coalesce(unhex(sha2(lower(hex(concat(next_before, folded, next_after))), 256)), folded),
+    concat(before, after, coalesce(concat(next_before, next_after), CAST('' AS BINARY)))
   FROM (
-    SELECT c.tree, c.spot, s.step, c.digest,
-      substring(s.children, 1, 32 * coalesce(s.place, c.place)) AS before,
-      substring(s.children, 33 + 32 * coalesce(s.place, c.place)) AS after
+    SELECT *, unhex(sha2(lower(hex(concat(before, digest, after))), 256)) AS folded
     FROM (
-      SELECT *, spot div CAST(pow({FAN}, step) AS BIGINT) % {FAN} AS place, spot div CAST(pow({FAN}, least(step + 1, {SHARED_STEP})) AS BIGINT) AS block
-      FROM climb
-    ) c JOIN {{steps}} s ON s.tree = c.tree AND s.step = c.step + 1 AND s.block = c.block
+      SELECT {{hint}} c.tree, c.spot, c.step, c.digest,
+        substring(s.children, 1, 32 * coalesce(s.place, c.place)) AS before,
+        substring(s.children, 33 + 32 * coalesce(s.place, c.place)) AS after,
+        substring(s.next_children, 1, 32 * coalesce(s.next_place, c.next_place)) AS next_before,
+        substring(s.next_children, 33 + 32 * coalesce(s.next_place, c.next_place)) AS next_after
+      FROM (
+        SELECT *,
+          spot div CAST(pow({FAN}, step) AS BIGINT) % {FAN} AS place,
+          spot div CAST(pow({FAN}, step + 1) AS BIGINT) % {FAN} AS next_place,
+          spot div CAST(pow({FAN}, least(step + 1, {SHARED_STEP})) AS BIGINT) AS block
+        FROM climb
+      ) c JOIN {{steps}} s ON s.tree = c.tree AND s.step = c.step + 1 AND s.block = c.block
+    )
   )
 )
 SELECT * FROM climb"""
 
 
 def climb(starts: DataFrame, steps: DataFrame) -> DataFrame:
-    """``starts``, and a row for every further step of theirs that ``steps`` has: the digest there, and those ``beside`` it before."""
+    """``starts``, and a row for every two further steps of theirs that ``steps`` has: the digest there, and those ``beside`` it before.
+
+    Rows move to the nodes they meet, unless all these are few enough to go to the rows.
+    """
     spark = starts.sparkSession
+    hint = "/*+ BROADCAST(s) */" if bytes_at_most(steps, 2 * F.octet_length("children") + 80) else ""
     path = fresh_path(spark, "manifest-climb")
     limit = spark.conf.get(ROW_LIMIT)
     # The limit guards against queries without an end; a climb ends at the root.
     spark.conf.set(ROW_LIMIT, -1)
     try:
-        spark.sql(CLIMB_SQL, starts=starts, steps=steps).write.parquet(path)
+        spark.sql(CLIMB_SQL.replace("{hint}", hint), starts=starts, steps=steps).write.parquet(path)
     finally:
         spark.conf.set(ROW_LIMIT, limit)
     return spark.read.parquet(path)
@@ -187,10 +215,9 @@ def verify(docs: DataFrame, columns: Sequence[str], path: str, id_col: str = "do
     )
     same = leaves["id"].eqNullSafe(now["now_id"]) & (leaves["copy"] == now["now_copy"])
     met = materialize(leaves.join(now, same, "full").select(F.coalesce("id", "now_id").alias("id"), "tree", "spot", F.col("digest").alias("leaf"), "now"), "manifest-rows")
-    steps = spark.read.schema("tree long, step int, block long, children binary, place int, shared boolean").parquet(f"{path}/steps")
+    steps = spark.read.schema(f"{STEPS}, next_children binary, next_place int, shared boolean").parquet(f"{path}/steps")
     present = met.filter("tree is not null and now is not null").select("tree", "spot", F.lit(0).alias("step"), F.col("now").alias("digest"))
     lower = climb(present, steps.filter("not shared"))
-    # Nodes further up are so few that no row has to move for them, unless there are very many.
     upper = climb(lower.filter(F.col("step") == SHARED_STEP).drop("beside"), steps.filter("shared"))
     climbed = lower.union(upper.filter(F.col("step") > SHARED_STEP))
     ways = climbed.groupBy("tree", "spot").agg(

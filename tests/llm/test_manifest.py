@@ -52,11 +52,11 @@ def expected(rows: list[tuple], now: dict[int, tuple]) -> dict[int, tuple]:
     return found
 
 
-@pytest.mark.parametrize("shared", [1, 7])
+@pytest.mark.parametrize("shared", [2, 6])
 @pytest.mark.parametrize("sizes", [[1], [2], [1, 1], [3, 1, 10], [30, 4, 1, 9, 28]])
 def test_rows_lead_to_the_root_unless_they_changed(spark, monkeypatch, sizes, shared):
     monkeypatch.setattr(manifest, "SHARED_STEP", shared)
-    monkeypatch.setattr(manifest, "CLIMB_SQL", manifest.CLIMB_SQL.replace("least(step + 1, 7)", f"least(step + 1, {shared})"))
+    monkeypatch.setattr(manifest, "CLIMB_SQL", manifest.CLIMB_SQL.replace("least(step + 1, 6)", f"least(step + 1, {shared})"))
     rng = random.Random(sum(sizes))
     names = [None, "", "b", "B", "é"]
     sources = [s for s, n in zip(names, sizes) for _ in range(n)]
