@@ -73,6 +73,14 @@ def test_feature_stability(spark, seasons_dir):
     assert len(found) == expected > 0
 
 
+def test_correlation_of_a_feature_that_never_varies_is_null(spark):
+    rows = [(s, p, f, v) for s in (1, 2) for p in range(5) for f, v in (("same", 0.1), ("rising", p + 0.5 * s), ("once", 0.1 if s == 1 else float(p)))]
+    found = profiles.season_correlations(spark.createDataFrame(rows, "season_id long, player_id long, feature string, value double"))
+    assert {r["feature"]: (r["n_players"], r["correlation"]) for r in found.collect()} == {
+        "same": (5, None), "once": (5, None), "rising": (5, pytest.approx(1.0))
+    }
+
+
 def test_new_players_go_to_the_nearest_group(spark, seasons_dir, out_dir):
     by_season = seasons(spark, seasons_dir, V.CLUSTERING_FEATURES)
     old, new = sorted(by_season)[:2]
