@@ -164,6 +164,24 @@ def test_ward_looks_for_partners_only_where_they_are_gone(spark, monkeypatch):
     assert sum(measured) < 0.4 * sum(every_pair)
 
 
+def test_distances_by_tile_equal_numpy(spark, monkeypatch):
+    monkeypatch.setattr(CL, "TILE_ROWS", 16)
+    rng = np.random.default_rng(8)
+    points, groups, sizes = rng.normal(size=(50, 4)), rng.integers(0, 5, 50), rng.integers(1, 9, 50)
+    rows = [(i, p.tolist(), int(g), int(n)) for i, (p, g, n) in enumerate(zip(points, groups, sizes))]
+    df = spark.createDataFrame(rows, "id long, c array<double>, g long, size long")
+    far = np.linalg.norm(points[:, None] - points, axis=2)
+    found = {(r["id"], r["g"]): (r["far"], r["n"]) for r in CL.group_distances(df.select("id", "c"), df.select("id", "c", "g"), 50).collect()}
+    assert found == {(i, g): (pytest.approx(far[i, groups == g].sum()), (groups == g).sum()) for i in range(50) for g in set(groups.tolist())}
+    cost = np.sqrt(2 * sizes[:, None] * sizes / (sizes[:, None] + sizes)) * far
+    np.fill_diagonal(cost, np.inf)
+    clusters = df.withColumnRenamed("id", "cid")
+    for r in CL.nearest_partners(clusters.where("cid < 20"), clusters, 50).collect():
+        best, second = np.argsort(cost[r["cid"]])[:2]
+        assert (r["partner"], r["second"]) == (best, second)
+        assert (r["cost"], r["bound"]) == pytest.approx((cost[r["cid"], best], cost[r["cid"], second]))
+
+
 def test_equal_heights_still_merge(spark):
     square = spark.createDataFrame([(i, [float(i % 3), float(i // 3)]) for i in range(9)], "player_id long, c array<double>")
     tree = CL.ward_linkage(CL.initial_clusters(square), one_task=1)
