@@ -80,13 +80,10 @@ def contribution_handler(
         stage = stage_name(batch, batch_id)
         touched_path = f"{contributions_table.rstrip('/')}_touched/{stage}"
         made_touched = not path_exists(spark, touched_path + "/_SUCCESS")
-        batch = batch.persist()
-        try:
-            if made_touched:
-                touched_matches(spark, batch, events_table).write.mode("overwrite").parquet(touched_path)
-            merge_events(batch, events_table, stage_name=f"events-{stage}")
-        finally:
-            batch.unpersist()
+        # Not persisted: the matches are told from two narrow columns, and whole rows are much larger in memory than in their files.
+        if made_touched:
+            touched_matches(spark, batch, events_table).write.mode("overwrite").parquet(touched_path)
+        merge_events(batch, events_table, stage_name=f"events-{stage}")
         touched = spark.read.schema("match_id bigint").parquet(touched_path)
         events = read_merged(spark, events_table).join(touched, "match_id", "left_semi")
         flat = flatten_events(events).join(scope, "match_id")

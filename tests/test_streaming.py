@@ -11,6 +11,7 @@ import pytest
 from stylescout.functions import vocabulary as V
 from stylescout.plans import ingest as ingest_plans
 from stylescout.plans import streams as stream_plans
+from stylescout.sources import tables
 from stylescout.sources.events import competition_listings, latest_listings
 from stylescout.sources.ingest import merge_events, read_merged
 from stylescout.sources.schema import EVENT_HEADER_COLUMNS
@@ -65,6 +66,38 @@ def test_merging_again_changes_nothing_and_order_does_not_matter(spark, odd_dir,
     assert_same_rows(read_merged(spark, newest_first).select(*EVENT_HEADER_COLUMNS).collect(), before)
 
 
+def test_a_merge_shuffles_only_rows_with_repeated_keys(spark, out_dir, monkeypatch):
+    shuffled, compare = [], tables.latest_by_key
+
+    def counted(df, keys, latest):
+        shuffled.append(df.count())
+        return compare(df, keys, latest)
+
+    monkeypatch.setattr(tables, "latest_by_key", counted)
+    old = spark.range(100).selectExpr("if(id = 99, null, id) id", "1 at", "'old' said")
+    new = spark.range(95, 110).selectExpr("id", "if(id = 96, 0, 1) at", "'new' said").unionByName(old.where("id = 3"))
+    tables.upsert_table(old, f"{out_dir}/table", ["id"], ["at"])
+    tables.upsert_table(new, f"{out_dir}/table", ["id"], ["at"])
+    said = {r["id"]: r["said"] for r in tables.read_keyed_table(spark, f"{out_dir}/table").collect()}
+    assert said == {i: "new" if i > 94 and i != 96 else "old" for i in range(110)} | {None: "old"}
+    assert sum(shuffled) == 10  # 3 and 95 to 98, stored and delivered again
+
+
+def test_a_batch_is_not_kept_whole(spark, odd_dir, landing, out_dir, monkeypatch):
+    kept, merge = [], SM.merge_events
+
+    def watched(batch, *args, **kwargs):
+        kept.append(batch.is_cached or batch.storageLevel.useMemory)
+        merge(batch, *args, **kwargs)
+
+    monkeypatch.setattr(SM, "merge_events", watched)
+    deliver(landing, deliveries(odd_dir, 1), 0)
+    listings = competition_listings(read_matches(spark, odd_dir), V.DEFAULT_COMPETITION_ID)
+    handler = SM.contribution_handler(spark, f"{out_dir}/events", f"{out_dir}/contrib", listings)
+    run_batches(event_stream(spark, landing), handler, f"{out_dir}/ck").awaitTermination()
+    assert kept == [False]
+
+
 def test_minutes_and_xg_follow_late_and_revised_rows(spark, odd_dir, landing, out_dir):
     chunks = deliveries(odd_dir, 5)
     listings = competition_listings(read_matches(spark, odd_dir), V.DEFAULT_COMPETITION_ID)
