@@ -18,7 +18,7 @@ from ..operators.components import Moments, fit_components, moments, standardize
 from ..operators.profiles import profiles_long
 from ..operators.rates import rate_columns
 from ..session import materialize
-from ..sources.events import competition_events
+from ..sources.events import flatten_events, of_competition
 from ..sources.ingest import load_events, merge_events, read_merged
 from ..sources.tables import output_root, read_match_events, read_matches, write_table
 from .base import MINUTE_COLUMNS, profile_table, profiles_of, shared_event_table, stints_of
@@ -61,7 +61,8 @@ def refresh_profiles_job(
     first = F.col("ingested_at") < F.to_timestamp(F.lit(loaded_until))
 
     def renewed(name: str, suffix: str) -> DataFrame:
-        events = competition_events(read_merged(spark, saved), matches).select(*dict.fromkeys([*MINUTE_COLUMNS, *rate_columns(V.PROFILE_FEATURES)]))
+        # The saved table holds one row per event.
+        events = of_competition(flatten_events(read_merged(spark, saved)), matches).select(*dict.fromkeys([*MINUTE_COLUMNS, *rate_columns(V.PROFILE_FEATURES)]))
         events = materialize(events, "competition-events")
         profiles = write_table(profiles_long(profiles_of(events)), f"{base}/{name}")
         return profiles.select(
