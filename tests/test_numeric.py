@@ -189,6 +189,26 @@ def test_equal_heights_still_merge(spark):
     assert tree.agg(F.max("size")).first()[0] == 9
 
 
+def test_players_alike_do_not_merge_one_a_round(spark, monkeypatch):
+    places, n = [[0.0, 0.0], [5.0, 0.0], [0.0, 9.0]], 63
+    df = spark.createDataFrame([(i, places[i % 3]) for i in range(n)], "player_id long, c array<double>")
+    rounds, merge = [], CL._merge_round
+    monkeypatch.setattr(CL, "_merge_round", lambda live, m: rounds.append(m) or merge(live, m))
+    table = CL.ward_linkage(CL.initial_clusters(df), one_task=1)
+    assert len(rounds) <= 3
+    tree = CL.tree_members(table, df).orderBy("step").collect()
+    groups = {(i,) for i in range(n)}
+    for r in tree:
+        below = [m for m in groups if set(m) <= set(r["members"])]
+        assert len(below) == 2 and sorted(sum(below, ())) == r["members"]
+        groups = groups - set(below) | {tuple(r["members"])}
+        assert r["left_size"] == 1 or r["size"] - r["left_size"] > 1
+    assert [r["step"] for r in tree] == list(range(1, n))
+    heights = [h for _, h in sequential_ward(np.array([places[i % 3] for i in range(n)]))]
+    assert [r["height"] for r in tree] == pytest.approx(sorted(heights), abs=1e-9)
+    assert sorted(r["position"] for r in CL.leaf_order(table, df).collect()) == list(range(1, n + 1))
+
+
 def test_order_and_cut_of_a_very_deep_tree(spark):
     """A chain, in which every merge adds one player on the right: as deep as a tree can be."""
     n = 2000
