@@ -182,6 +182,19 @@ def test_distances_by_tile_equal_numpy(spark, monkeypatch):
         assert (r["cost"], r["bound"]) == pytest.approx((cost[r["cid"], best], cost[r["cid"], second]))
 
 
+def test_last_merges_are_made_once(spark, blobs, monkeypatch):
+    points, _ = blobs
+    runs, merge = spark.sparkContext.accumulator(0), CL._merge_rest
+
+    def counted(live):
+        runs.add(1)
+        return merge(live)
+
+    monkeypatch.setattr(CL, "_merge_rest", counted)
+    assert CL.ward_linkage(CL.initial_clusters(points)).count() == 23
+    assert runs.value == 1
+
+
 def test_equal_heights_still_merge(spark):
     square = spark.createDataFrame([(i, [float(i % 3), float(i // 3)]) for i in range(9)], "player_id long, c array<double>")
     tree = CL.ward_linkage(CL.initial_clusters(square), one_task=1)
