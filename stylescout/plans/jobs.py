@@ -89,14 +89,15 @@ def style_shortlist_job(
     event aggregation runs once.
     """
     base = job_dir(spark, "style_shortlist", out_dir)
-    wide = write_table(profile_table(spark, data_dir), f"{base}/profiles_wide")
+    events = shared_event_table(spark, data_dir, rate_columns(V.PROFILE_FEATURES))
+    wide = write_table(profiles_of(events), f"{base}/profiles_wide")
     fit = fit_components(wide, "player_id", V.PCA_FEATURES, k=V.VARIMAX_COMPONENTS)
     write_table(variance_frame(spark, fit), f"{base}/explained_variance")
     write_table(rotated_loading_frame(spark, fit), f"{base}/varimax_components")
     points = write_table(style_points(wide), f"{base}/style_points")
     tree = write_table(CL.ward_linkage(CL.initial_clusters(points)), f"{base}/ward_tree")
     labels = write_table(CL.cut_tree(tree, points, k), f"{base}/clusters")
-    partners = partners_of(request_targets(spark, data_dir), labels, wide)
+    partners = partners_of(request_targets(spark, data_dir, events), labels, wide)
     return write_table(partners, f"{base}/style_partners")
 
 
