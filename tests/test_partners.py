@@ -7,7 +7,7 @@ import pytest
 from stylescout.plans import base, clustering, jobs
 
 
-@pytest.mark.parametrize("query", [jobs.style_shortlist_job, clustering.nearest_style_neighbours])
+@pytest.mark.parametrize("query", [jobs.style_shortlist_job, clustering.style_partners, clustering.nearest_style_neighbours])
 def test_the_delivery_is_read_once(spark, small_dir, out_dir, monkeypatch, query):
     reads, read = [], base.read_match_events
     monkeypatch.setattr(base, "read_match_events", lambda *args: reads.append(args) or read(*args))
